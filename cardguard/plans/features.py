@@ -412,21 +412,24 @@ FROM t
 ONE_HOT_COLUMNS = ["ProductCD", "card4", "card6", *M_COLS]
 
 
-def one_hot_frame(txn: DataFrame, train: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Product, card network, card type and match columns as 0/1 flags with levels learned on train.
+def one_hot_frame(txn: DataFrame, train: DataFrame,
+                  cols: list[str] = ONE_HOT_COLUMNS) -> tuple[DataFrame, list[str]]:
+    """Categorical columns as 0/1 flags with levels learned on train.
 
     Card type is remapped first and ``M1 = 'F'`` made null; every column but
-    the product also gets a ``_nan`` flag. Returns the frame with the flags and
-    their names in order.
+    the product also gets a ``_nan`` flag. Returns the frame with the flags
+    added and their names, in column order, levels ascending, ``_nan`` last.
     """
     def prep(df: DataFrame) -> DataFrame:
-        return df.withColumns({
-            "card6": tx.remap_values("card6", CARD_TYPE_REMAP),
-            "M1": F.when(F.col("M1") != F.lit("F"), F.col("M1")),
-        })
-
-    levels = enc.fit_levels(prep(train), ONE_HOT_COLUMNS)
-    flags = enc.one_hot_flags(levels, null_level=[c for c in ONE_HOT_COLUMNS if c != "ProductCD"])
+        changes = {}
+        if "card6" in cols:
+            changes["card6"] = tx.remap_values("card6", CARD_TYPE_REMAP)
+        if "M1" in cols:
+            changes["M1"] = F.when(F.col("M1") != F.lit("F"), F.col("M1"))
+        return df.withColumns(changes) if changes else df
+
+    levels = enc.fit_levels(prep(train), cols)
+    flags = enc.one_hot_flags(levels, null_level=[c for c in cols if c != "ProductCD"])
     out = prep(txn).select(*txn.columns, *[expr.alias(name) for name, expr in flags])
     return out, [name for name, _ in flags]
 
