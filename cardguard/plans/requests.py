@@ -153,3 +153,21 @@ def encode_composite_address(spark: SparkSession, data_dir: str) -> DataFrame:
     reqs, _ = parsed_requests(spark, data_dir)
     parts, addr_table = fit_address_lookup(spark, data_dir)
     return composite_address_encoding(reqs, parts, addr_table)
+
+
+def stream_request_validation(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Validate requests as a stream with a checkpoint; return the output table once the input is drained.
+
+    A rerun resumes from the checkpoint: requests already written are not
+    written again, and copies seen before are dropped.
+    """
+    from cardguard.session import work_path
+    from cardguard.sources.tables import table_path
+    from cardguard.streaming.requests import start_validation
+
+    contract = rq.load_contract(request_fields(spark, data_dir))
+    target = out_path or work_path(spark, f"streams/request_validation-{abs(hash(data_dir)) % 10**12}")
+    query = start_validation(spark, table_path(data_dir, "score_requests"), contract, f"{target}/table",
+                             f"{target}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{target}/table")
