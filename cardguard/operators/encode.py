@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardguard.functions.columns import col
+
 from cardguard.operators.lookup import lookup
 
 RARE = "other"
@@ -22,7 +24,7 @@ RARE = "other"
 
 def unpivot_categories(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """``(column, value, *keep)`` rows, one per input row and column, values as text."""
-    entries = [F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"),
+    entries = [F.struct(F.lit(c).alias("column"), col(c).cast("string").alias("value"),
                         *[F.col(k) for k in keep]) for c in cols]
     return df.select(F.inline(F.array(*entries)))
 

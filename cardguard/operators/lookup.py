@@ -38,3 +38,23 @@ def small_map(table: DataFrame, key: str, value: str, max_rows: int = 10_000) ->
     if len(rows) > max_rows:
         raise ValueError(f"lookup over {max_rows} rows; join it instead of collecting it")
     return {r[0]: r[1] for r in rows}
+
+
+def map_column(col: str | Column, mapping: dict) -> Column:
+    """Look ``col`` up in a small fitted dict held in the plan as a literal map; misses give null.
+
+    Only for bounded fitted state (a category's train values): it needs no
+    join and no shuffle, and a null key simply gives null.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    if not mapping:
+        return F.lit(None)
+    entries = []
+    for k, v in mapping.items():
+        entries += [F.lit(k), F.lit(v)]
+    return F.try_element_at(F.create_map(*entries), c)
+
+
+def collect_map(table: DataFrame, key: str, value: str, max_rows: int = 100_000) -> dict:
+    """A fitted two-column table as a dict, refusing tables past ``max_rows``."""
+    return small_map(table, key, value, max_rows)
