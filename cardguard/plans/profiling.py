@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardguard.functions.columns import col
 from cardguard.operators.profile import null_counts, round_half_away, value_summary
 from cardguard.operators.split import fit_time_split, train_part
 from cardguard.plans.common import dedup_sql, split_sql
@@ -103,7 +104,7 @@ def describe_frame(df: DataFrame, cols: list[str]) -> DataFrame:
     """
     aggs = []
     for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
+        x = col(c).cast("double")
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
                  F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
                  F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}")]

@@ -40,11 +40,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     whole cluster, is a fresh temporary folder created when it is unset.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        if not sc.getCheckpointDir():
             sc.setCheckpointDir(root)
+        return root
+    root = sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
