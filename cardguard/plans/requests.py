@@ -166,7 +166,9 @@ def stream_request_validation(spark: SparkSession, data_dir: str, out_path: str
     from cardguard.streaming.requests import start_validation
 
     contract = rq.load_contract(request_fields(spark, data_dir))
-    target = out_path or work_path(spark, f"streams/request_validation-{abs(hash(data_dir)) % 10**12}")
+    from cardguard.plans.modeling import data_signature
+
+    target = out_path or work_path(spark, f"streams/request_validation-{data_signature(data_dir)}")
     query = start_validation(spark, table_path(data_dir, "score_requests"), contract, f"{target}/table",
                              f"{target}/checkpoint")
     query.awaitTermination()
