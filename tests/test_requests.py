@@ -8,7 +8,7 @@ from cardguard.operators import requests as rq
 from cardguard.plans import requests as rp
 
 
-def reference_error(body, contract):
+def expected_error(body, contract):
     """Brute-force statement of the contract check, written independently of the Spark job."""
     try:
         obj = json.loads(body, object_pairs_hook=lambda pairs: pairs, parse_float=str, parse_int=str,
@@ -64,8 +64,8 @@ def test_validation_matches_brute_force(spark, data01):
     got = {r.request_id: r.error for r in rp.validate_requests(spark, data01).collect()}
     bodies = {r.request_id: r.body for r in reqs.select("request_id", "body").collect()}
     assert len(got) == len(bodies)
-    mismatched = [i for i, b in bodies.items() if reference_error(b, contract) != got[i]]
-    assert not mismatched, [(i, got[i], reference_error(bodies[i], contract)) for i in mismatched[:3]]
+    mismatched = [i for i, b in bodies.items() if expected_error(b, contract) != got[i]]
+    assert not mismatched, [(i, got[i], expected_error(bodies[i], contract)) for i in mismatched[:3]]
 
 
 def test_parse_keeps_number_text_order_and_null():
