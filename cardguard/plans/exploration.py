@@ -265,10 +265,24 @@ APPROX_COLUMNS = ["ProductCD", *CARD_COLS, "addr1", "addr2", "P_emaildomain", "R
                   "TransactionAmt"]
 
 
-def approx_distinct_counts(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct non-null values per column, all columns in one pass."""
-    txn = transactions(spark, data_dir, APPROX_COLUMNS)
-    one = txn.agg(*[F.approx_count_distinct(c, rsd).alias(f"a{i}") for i, c in enumerate(APPROX_COLUMNS)])
+def approx_distinct_counts(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """HLL sketch estimates of distinct non-null values per column, all columns in one pass.
+
+    Each column gets a DataSketches HLL sketch with 2^lg_k buckets (relative
+    error about 0.8% at 14; small counts are kept exactly). Sketches are
+    mergeable binary buffers, so the aggregation stays compact however many
+    columns are sketched. Re-delivered copies repeat values already counted,
+    so the sketches read the table as delivered: one scan, no shuffle of rows.
+    Numbers are sketched through their exact text form.
+    """
+    txn = raw_transactions(spark, data_dir).select(*APPROX_COLUMNS)
+    types = dict(txn.dtypes)
+
+    def sketched(c: str) -> F.Column:
+        x = F.col(c) if types[c] in ("string", "bigint", "int") else F.col(c).cast("string")
+        return F.hll_sketch_estimate(F.hll_sketch_agg(x, lg_k))
+
+    one = txn.agg(*[sketched(c).alias(f"a{i}") for i, c in enumerate(APPROX_COLUMNS)])
     return one.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(f"a{i}").cast("long").alias("approx_distinct"))
         for i, c in enumerate(APPROX_COLUMNS)])))

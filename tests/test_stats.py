@@ -68,3 +68,25 @@ def test_sample_is_repeatable_and_sized(spark):
     assert a == b
     n = 20000
     assert abs(len(a) - 0.2 * n) <= 4 * math.sqrt(0.16 * n) + 1
+
+
+def test_sketched_distinct_counts_within_five_percent(spark, data01, duck01):
+    from cardguard.plans import exploration
+
+    got = {r.column: r.approx_distinct for r in exploration.approx_distinct_counts(spark, data01).collect()}
+    assert set(got) == set(exploration.APPROX_COLUMNS)
+    for c, v in got.items():
+        exact = duck01.sql(f'SELECT count(DISTINCT "{c}") FROM (SELECT DISTINCT * FROM card_txn)').fetchall()[0][0]
+        assert abs(v - exact) <= 0.05 * exact, (c, v, exact)
+
+
+def test_sketched_quantiles_within_rank_error(spark, data01):
+    from cardguard.plans import exploration
+
+    amounts = sorted(r[0] for r in spark.read.parquet(f"{data01}/card_txn.parquet")
+                     .dropDuplicates(["TransactionID"]).select("TransactionAmt").collect())
+    n = len(amounts)
+    for r in exploration.approx_amount_quantiles(spark, data01).collect():
+        below = sum(1 for a in amounts if a < r.value)
+        at_or_below = sum(1 for a in amounts if a <= r.value)
+        assert below <= (r.p / 100 + 0.005) * n and at_or_below >= (r.p / 100 - 0.005) * n
