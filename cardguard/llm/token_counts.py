@@ -6,8 +6,10 @@ pre-tokens of frequency times pieces.
 
 Documents are grouped into blocks of bounded text size. A block lists its distinct
 pre-tokens once, each under a small number (its slot), and keeps per document the slots
-with their frequencies. Only the lists are shuffled to meet the piece counts, so a word
-that every document holds costs one row per block, not one per document.
+with their frequencies. The lists are dealt out by the hash of the pre-token, so equal
+ones of all blocks meet and are encoded once; their piece counts go back to the blocks and
+are joined to the frequencies. A word that every document holds thus costs one entry per
+block, not one per document. Lists and frequencies travel as compressed arrays.
 
 Defined cases: a null or empty text has 0 tokens; special-token strings inside a text
 count as the single token that the library gives them; repeated rows stay; rows without
@@ -18,12 +20,16 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
+import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import regex
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +39,8 @@ from cardguard.llm.common import documents, saved
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BLOCK_CHARS = 24_000_000  # text of one block
 ROW_ENTRIES = 500_000     # frequencies packed into one row
-BLOCKS = "block string, slot int, piece string, rows binary"
+# Rows with a bucket list pre-tokens, rows without one hold frequencies.
+BLOCKS = "block string, bucket int, data binary"
 
 
 def _splitter(tokenizer_file: str):
@@ -52,99 +59,138 @@ def _splitter(tokenizer_file: str):
     return split
 
 
-def _pack(docs: list[tuple[int, int, int]], slots: np.ndarray, freqs: np.ndarray) -> bytes:
-    """``docs``: id, bytes of text and number of distinct pre-tokens of each document."""
-    head = np.array([len(docs), len(slots)], dtype="<i8")
-    return b"".join(x.tobytes() for x in (head, np.array(docs, "<i8"), slots.astype("<i4"), freqs.astype("<i4")))
-
-
-def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    docs, entries = np.frombuffer(packed, "<i8", 2)
-    slots, freqs = np.frombuffer(packed, "<i4", 2 * entries, 16 + 24 * docs).reshape(2, -1)
-    return np.frombuffer(packed, "<i8", 3 * docs, 16).reshape(-1, 3), slots, freqs
-
-
-def piece_blocks(rows: DataFrame, tokenizer_file: str, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """Blocks of ``rows (id long, text)``: rows with ``piece`` list distinct pre-tokens, rows with ``rows`` frequencies.
-
-    An id need not be unique: it only comes back with its document's count.
-    """
+def pack(*arrays: np.ndarray) -> bytes:
+    """Integer arrays as one compressed value; bytes of equal weight lie together, which compresses well."""
+    planes = [np.ascontiguousarray(np.ascontiguousarray(a, "<i8").view(np.uint8).reshape(-1, 8).T).tobytes() for a in arrays]
+    head = np.array([len(arrays), *map(len, arrays)], "<i8").tobytes()
+    return zstandard.compress(head + b"".join(planes), 3)
+
+
+def unpack(packed: bytes) -> list[np.ndarray]:
+    raw = zstandard.decompress(packed)
+    count = int(np.frombuffer(raw, "<i8", 1)[0])
+    sizes, at, out = np.frombuffer(raw, "<i8", count, 8), 8 * (count + 1), []
+    for n in map(int, sizes):
+        planes = np.frombuffer(raw, np.uint8, 8 * n, at).reshape(8, n)
+        out.append(np.ascontiguousarray(planes.T).view("<i8").reshape(-1))
+        at += 8 * n
+    return out
+
+
+class Block:
+    """Documents whose pre-tokens share one list of slots."""
+
+    def __init__(self, buckets: int):
+        self.name, self.buckets, self.slots, self.chars = uuid.uuid4().hex, buckets, {}, 0
+        self.clear()
+
+    def clear(self) -> None:
+        self.docs, self.steps, self.freqs, self.entries = [], [], [], 0
+
+    def add(self, number: int, text: str, pieces: list[str]) -> None:
+        counts, slots = Counter(pieces), self.slots
+        at = np.fromiter((slots.setdefault(w, len(slots)) for w in counts), np.int64, len(counts))
+        order = np.argsort(at)
+        self.steps.append(np.diff(at[order], prepend=0))
+        self.freqs.append(np.fromiter(counts.values(), np.int64, len(counts))[order])
+        self.docs.append((number, len(text.encode("utf-8", "surrogatepass")), len(counts)))
+        self.entries, self.chars = self.entries + len(counts), self.chars + len(text)
+
+    def frequencies(self) -> pd.DataFrame:
+        """The documents since the last call: ids, bytes, distinct pre-tokens; slots as steps; frequencies."""
+        data = pack(*np.array(self.docs, dtype=np.int64).T, np.concatenate(self.steps), np.concatenate(self.freqs))
+        self.clear()
+        return pd.DataFrame({"block": [self.name], "bucket": pd.array([None], "Int32"), "data": [data]})
+
+    def lists(self) -> pd.DataFrame:
+        """Per bucket the slots and their pre-tokens."""
+        words = [w.encode("utf-8", "surrogatepass") for w in self.slots]
+        bucket = np.fromiter((zlib.crc32(w) % self.buckets for w in words), np.int64, len(words))
+        order = np.argsort(bucket, kind="stable")
+        used, first = np.unique(bucket[order], return_index=True)
+        rows = []
+        for b, at in zip(used, np.split(order, first[1:])):
+            slots = pack(np.diff(at, prepend=0), np.array([len(words[i]) for i in at]))
+            text = zstandard.compress(b"".join(words[i] for i in at), 3)
+            rows.append((self.name, b, len(slots).to_bytes(4, "little") + slots + text))
+        return pd.DataFrame(rows, columns=["block", "bucket", "data"]).astype({"bucket": "Int32"})
+
+
+def piece_blocks(rows: DataFrame, tokenizer_file: str, buckets: int, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """Blocks of ``rows (id long, text)``: lists of distinct pre-tokens, and documents' frequencies."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import uuid
-
-        split = _splitter(tokenizer_file)
-        slots: dict[str, int] = {}
-        block, chars = uuid.uuid4().hex, 0
-        held, at, freqs, entries = [], [], [], 0
-
-        def packed():
-            flat = (np.concatenate(x) if x else np.zeros(0, "<i4") for x in (at, freqs))
-            return pd.DataFrame({"block": [block], "slot": None, "piece": None, "rows": [_pack(held, *flat)]})
-
-        def listed():
-            words = list(slots)
-            for i in range(0, len(words), 50_000):
-                part = words[i:i + 50_000]
-                yield pd.DataFrame({"block": block, "slot": range(i, i + len(part)), "piece": part, "rows": None})
-
+        split, block = _splitter(tokenizer_file), Block(buckets)
         for batch in batches:
             for number, text in zip(batch["id"], batch["text"]):
-                text = text or ""
-                counts = Counter(split(text))
-                at.append(np.fromiter((slots.setdefault(w, len(slots)) for w in counts), "<i4", len(counts)))
-                freqs.append(np.fromiter(counts.values(), "<i4", len(counts)))
-                held.append((number, len(text.encode("utf-8", "surrogatepass")), len(counts)))
-                entries, chars = entries + len(counts), chars + len(text)
-                if entries >= ROW_ENTRIES or chars >= block_chars:
-                    yield packed()
-                    held, at, freqs, entries = [], [], [], 0
-                if chars >= block_chars:
-                    yield from listed()
-                    slots.clear()
-                    block, chars = uuid.uuid4().hex, 0
-        if held:
-            yield packed()
-        yield from listed()
+                block.add(number, text or "", split(text or ""))
+                if block.entries >= ROW_ENTRIES or block.chars >= block_chars:
+                    yield block.frequencies()
+                if block.chars >= block_chars:
+                    yield block.lists()
+                    block = Block(buckets)
+        if block.docs:
+            yield block.frequencies()
+        if block.slots:
+            yield block.lists()
 
     return rows.mapInPandas(run, BLOCKS)
 
 
-def count_pieces(pieces: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``(piece, n)``: the tokens that the library gives each distinct pre-token."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+@lru_cache(maxsize=2)
+def _tokenizer(tokenizer_file: str):
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(tokenizer_file)
 
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        for rows in batches:
-            got = tokenizer.encode_batch_fast(rows["piece"].tolist(), add_special_tokens=False)
-            yield pd.DataFrame({"piece": rows["piece"], "n": [len(x) for x in got]})
 
-    return pieces.select("piece").distinct().mapInPandas(run, "piece string, n int")
+def count_pieces(lists: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``(block, counts)``: slots and the tokens of their pre-tokens, each distinct one encoded once."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        tokenizer, of, held = _tokenizer(tokenizer_file), {}, []
+        for data in rows["data"]:
+            cut = 4 + int.from_bytes(data[:4], "little")
+            steps, sizes = unpack(data[4:cut])
+            text, ends = zstandard.decompress(data[cut:]), np.cumsum(sizes).tolist()
+            words = [text[a:b] for a, b in zip([0, *ends], ends)]
+            held.append((np.cumsum(steps), np.fromiter((of.setdefault(w, len(of)) for w in words), np.int64, len(words))))
+        words, counts = list(of), np.zeros(len(of), dtype=np.int64)
+        for i in range(0, len(words), 20_000):
+            part = [w.decode("utf-8", "replace") for w in words[i:i + 20_000]]
+            counts[i:i + len(part)] = [len(x) for x in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+        return pd.DataFrame({"block": rows["block"], "counts": [pack(slots, counts[w]) for slots, w in held]})
 
+    return lists.groupBy("bucket").applyInPandas(run, "block string, counts binary")
 
-def _sum_block(freqs: pd.DataFrame, weights: pd.DataFrame) -> pd.DataFrame:
-    n = np.zeros(int(weights["slot"].max()) + 1 if len(weights) else 1, dtype=np.int64)
-    n[weights["slot"].to_numpy(dtype=np.int64)] = weights["n"].to_numpy()
+
+def _sum_block(freqs: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
+    slots, pieces = (np.concatenate(x) for x in zip(*map(unpack, counts["counts"]), (np.zeros(1, int),) * 2))
+    weight = np.zeros(slots.max() + 1, dtype=np.int64)
+    weight[slots[:-1]] = pieces[:-1]
     out = []
-    for packed in freqs["rows"]:
-        docs, slots, times = _unpack(packed)
-        sums = np.concatenate([[0], np.cumsum(n[slots] * times)])
-        ends = np.cumsum(docs[:, 2])
-        out.append(pd.DataFrame({"id": docs[:, 0], "n_bytes": docs[:, 1],
-                                 "n_tokens": sums[ends] - sums[ends - docs[:, 2]]}))
+    for data in freqs["data"]:
+        ids, n_bytes, sizes, steps, times = unpack(data)
+        ends = np.cumsum(sizes)
+        # Steps restart with each document: take off what the ones before it add up to.
+        total = np.concatenate([[0], np.cumsum(steps)])
+        at = total[1:] - np.repeat(total[ends - sizes], sizes)
+        sums = np.concatenate([[0], np.cumsum(weight[at] * times)])
+        out.append(pd.DataFrame({"id": ids, "n_bytes": n_bytes, "n_tokens": sums[ends] - sums[ends - sizes]}))
     return pd.concat(out)
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
-                 block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """``(id, n_bytes, n_tokens)`` per document; n_bytes is the size of the text in UTF-8."""
+                 block_chars: int = BLOCK_CHARS, buckets: int | None = None) -> DataFrame:
+    """``(id, n_bytes, n_tokens)`` per document; n_bytes is the size of the text in UTF-8.
+
+    ``buckets`` is the number of groups that distinct pre-tokens are dealt into; by
+    default four for each of the session's shuffle partitions, so it follows the input.
+    """
+    buckets = buckets or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    blocks = saved(piece_blocks(rows, tokenizer_file, block_chars), "blocks")
-    lists = blocks.where("piece is not null").select("block", "slot", "piece")
-    weights = lists.join(count_pieces(lists, tokenizer_file), "piece").select(F.col("block").alias("of"), "slot", "n")
-    freqs = blocks.where("rows is not null").select("block", "rows")
-    return (freqs.groupBy("block").cogroup(weights.groupBy("of"))
+    blocks = saved(piece_blocks(rows, tokenizer_file, buckets, block_chars), "blocks")
+    counts = count_pieces(blocks.where("bucket is not null"), tokenizer_file).withColumnRenamed("block", "of")
+    return (blocks.where("bucket is null").select("block", "data").groupBy("block").cogroup(counts.groupBy("of"))
             .applyInPandas(_sum_block, "id long, n_bytes long, n_tokens long"))
 
 
