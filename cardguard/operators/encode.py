@@ -1,10 +1,10 @@
 """Category encoders fitted on train: rare-value bucketing, target rates, frequencies, one-hot flags.
 
 Fitting aggregates every encoded column in one pass over train (columns are
-unpivoted into ``(column, value)`` pairs). The fitted state is a small table
+unpivoted into ``(column, value)`` pairs). The fitted state is a table
 per column, bounded by the column's distinct train values; applying it is a
 left join with that table, broadcast when its size allows, so the large side
-is never shuffled for the lookup and a value held by a third of the rows puts
+is then not shuffled for the lookup and a value held by a third of the rows puts
 no load on any single task.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardguard.functions.columns import col
@@ -51,11 +51,12 @@ def bucket_table(stats: DataFrame, limits: dict[str, int], rare_to: str | None =
     tagged = stats.filter(F.col("column").isin(*limits)).withColumn(
         "bucket", F.when(F.col("rows") >= limit, F.col("value")).otherwise(F.lit(rare_to)))
     has_pos = "positives" in stats.columns
-    w = Window.partitionBy("column", "bucket")
-    out = tagged.withColumn("bucket_rows", F.sum("rows").over(w))
+    sums = [F.sum("rows").alias("bucket_rows")]
     if has_pos:
-        out = out.withColumn("bucket_positives", F.sum("positives").over(w))
-    return out
+        sums.append(F.sum("positives").alias("bucket_positives"))
+    totals = tagged.groupBy("column", "bucket").agg(*sums).withColumnsRenamed({"column": "__c", "bucket": "__b"})
+    same = (F.col("column") == F.col("__c")) & F.col("bucket").eqNullSafe(F.col("__b"))
+    return tagged.join(totals, same).drop("__c", "__b")
 
 
 def apply_lookup(df: DataFrame, key_col: str, table: DataFrame, column: str, value_col: str,
@@ -110,23 +111,37 @@ def frequency_encode_columns(df: DataFrame, table: DataFrame, cols: Sequence[str
     return df
 
 
-def fit_levels(train: DataFrame, cols: Sequence[str], max_levels: int = 1000) -> dict[str, list[str]]:
+def fit_levels(train: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
     """Distinct non-null train values per column, ascending by code point.
 
-    One-hot columns must be named when the plan is built, so the levels are
-    collected; the number per column is checked first and must stay bounded.
+    Wide one-hot columns must be named when the plan is built, so the levels are
+    collected. ``one_hot_rows`` gives the same flags as rows, without that.
     """
     distinct = unpivot_categories(train, cols).filter(F.col("value").isNotNull()).distinct()
-    counts = {r["column"]: r["n"] for r in distinct.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
-    too_many = {c: n for c, n in counts.items() if n > max_levels}
-    if too_many:
-        raise ValueError(f"too many levels to one-hot encode: {too_many}")
     levels: dict[str, list[str]] = {c: [] for c in cols}
     for r in distinct.collect():
         levels[r["column"]].append(r["value"])
     return {c: sorted(v) for c, v in levels.items()}
 
 
+def one_hot_rows(df: DataFrame, train: DataFrame, cols: Sequence[str], keep: Sequence[str],
+                 null_level: Sequence[str] = ()) -> DataFrame:
+    """``(*keep, flag, value)``: one row per input row and train level of each column, value 0 or 1.
+
+    The levels are a table that is joined, so there may be any number of them and
+    their names are data: levels that differ only in case stay apart.
+    """
+    levels = unpivot_categories(train, cols).filter(F.col("value").isNotNull()).distinct()
+    if null_level:
+        nulls = df.sparkSession.createDataFrame([(c, None) for c in null_level], "column string, value string")
+        levels = levels.unionByName(nulls)
+    levels = levels.select(F.col("column").alias("__c"), F.col("value").alias("__v"))
+    flag = F.concat_ws("_", "__c", F.coalesce("__v", F.lit("nan")))
+    value = F.col("value").eqNullSafe(F.col("__v")).cast("int")
+    return (unpivot_categories(df, cols, keep).join(levels, F.col("column") == F.col("__c"))
+            .select(*keep, flag.alias("flag"), value.alias("value")))
+
+
 def one_hot_flags(levels: dict[str, list[str]], null_level: Sequence[str] = ()) -> list[tuple[str, Column]]:
     """(flag name, 0/1 column) per level, then ``col_nan`` for columns in ``null_level``."""
     flags = []
@@ -141,7 +156,7 @@ def one_hot_flags(levels: dict[str, list[str]], null_level: Sequence[str] = ())
 def fit_share_buckets(df: DataFrame, cols: Sequence[str], min_share: float) -> DataFrame:
     """Per column and value: kept when its rows reach ``min_share`` of the column's non-null rows."""
     stats = category_stats(df, cols)
-    w = Window.partitionBy("column")
-    return (stats.withColumn("total", F.sum("rows").over(w))
+    totals = stats.groupBy("column").agg(F.sum("rows").alias("total"))
+    return (stats.join(totals, "column")
             .withColumn("bucket", F.when(F.col("rows") >= F.lit(min_share) * F.col("total"), F.col("value"))
                         .otherwise(F.lit(RARE))))

@@ -1,51 +1,27 @@
-"""Joining a large table to a small lookup table, with the lookup's size checked."""
+"""Joining a large table to a small lookup table, and lookups held in the plan."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Lookup tables up to this many rows are broadcast; larger ones are shuffled.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the rows, so the hint never ships an unbounded table.
-
-    The count runs on the (already aggregated) lookup, which is cheap; past the
-    limit the plain DataFrame is returned and Spark picks a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def lookup(df: DataFrame, key: str | Column, table: DataFrame, table_key: str,
            value_cols: list[str], null_safe: bool = False) -> DataFrame:
     """Left-join ``table`` on ``key == table_key`` and add its value columns.
 
     ``table`` must hold one row per key. With ``null_safe`` a null key matches a null key.
+    Spark picks the join from the table's measured size.
     """
     k = F.col(key) if isinstance(key, str) else key
     tk = "__lk_key"
-    right = broadcast_if_small(table.select(F.col(table_key).alias(tk), *value_cols))
+    right = table.select(F.col(table_key).alias(tk), *value_cols)
     cond = k.eqNullSafe(right[tk]) if null_safe else k == right[tk]
     return df.join(right, cond, "left").drop(tk)
 
 
-def small_map(table: DataFrame, key: str, value: str, max_rows: int = 10_000) -> dict:
-    """Collect a bounded two-column table as a dict; refuse when it is not bounded."""
-    rows = table.select(key, value).limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"lookup over {max_rows} rows; join it instead of collecting it")
-    return {r[0]: r[1] for r in rows}
-
-
 def map_column(col: str | Column, mapping: dict) -> Column:
-    """Look ``col`` up in a small fitted dict held in the plan as a literal map; misses give null.
-
-    Only for bounded fitted state (a category's train values): it needs no
-    join and no shuffle, and a null key simply gives null.
-    """
+    """Look ``col`` up in a fitted dict held in the plan as a literal map; misses give null."""
     c = F.col(col) if isinstance(col, str) else col
     if not mapping:
         return F.lit(None)
@@ -55,6 +31,6 @@ def map_column(col: str | Column, mapping: dict) -> Column:
     return F.try_element_at(F.create_map(*entries), c)
 
 
-def collect_map(table: DataFrame, key: str, value: str, max_rows: int = 100_000) -> dict:
-    """A fitted two-column table as a dict, refusing tables past ``max_rows``."""
-    return small_map(table, key, value, max_rows)
+def collect_map(table: DataFrame, key: str, value: str) -> dict:
+    """A two-column configuration table as a dict."""
+    return {r[0]: r[1] for r in table.select(key, value).collect()}

@@ -26,6 +26,14 @@ def _threshold_of(model: F.Column) -> F.Column:
     return out
 
 
+def _every_group(counts: DataFrame, splits: list[str] | None = None) -> DataFrame:
+    """Counts with a row for every model (and split), 0 where it has no scores."""
+    rows = [(m, s) for m in OFFLINE_THRESHOLDS for s in splits or [""]]
+    grid = counts.sparkSession.createDataFrame(rows, "model string, split string")
+    keys = ["model", "split"] if splits else ["model"]
+    return grid.select(*keys).join(counts, keys, "left").na.fill(0, [c for c in ("tp", "fp", "tn", "fn") if c in counts.columns])
+
+
 def scored_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged scores joined to their transaction's label and split: TransactionID, model, proba, isFraud, split."""
     txn, _ = split_transactions(spark, data_dir, [LABEL])
@@ -107,7 +115,7 @@ FROM s WHERE a IS NOT NULL AND b IS NOT NULL
 def _offline_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = scored_transactions(spark, data_dir)
     flag = (F.col("proba") >= _threshold_of(F.col("model"))).cast("int")
-    return ev.confusion_counts(scored, ["model", "split"], LABEL, flag)
+    return _every_group(ev.confusion_counts(scored, ["model", "split"], LABEL, flag), ["train", "test"])
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,7 +244,7 @@ def _best_thresholds(train: DataFrame) -> DataFrame:
 def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's threshold maximising TPR - FPR on train, on the fixed grid and on the full curve."""
     train = scored_transactions(spark, data_dir).filter(F.col("split") == "train")
-    return _best_thresholds(train).select("model", "grid_threshold", "grid_j", "curve_threshold", "curve_j")
+    return _every_group(_best_thresholds(train)).select("model", "grid_threshold", "grid_j", "curve_threshold", "curve_j")
 
 
 _BEST_SQL = f"""
@@ -271,7 +279,7 @@ def threshold_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     flag = (F.col("proba") >= _threshold_of(F.col("model"))).cast("int")
     counts = ev.confusion_counts(test, ["model"], LABEL, flag).select(
         "model", *[F.col(c).alias(f"test_{c}") for c in ["tp", "fp", "tn", "fn"]])
-    return (auc.join(best, "model", "full").join(counts, "model", "full")
+    return (_every_group(auc).join(best, "model", "left").join(counts, "model", "left")
             .select("model", "auc_train", "grid_threshold", "curve_threshold",
                     _threshold_of(F.col("model")).alias("applied_threshold"),
                     *[F.coalesce(F.col(f"test_{c}"), F.lit(0)).cast("long").alias(f"test_{c}")
@@ -301,10 +309,12 @@ def cascade_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
                                           F.max(F.when(F.col("model") == "B", F.col("proba"))).alias("b"))
     rest = wide.filter(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") <= CASCADE_THRESHOLD))
     rest = rest.withColumn("g", F.lit("all"))
+    one = spark.createDataFrame([("all",)], "g string")  # a row also when nothing qualifies
     auc = ev.roc_auc(rest, ["g"], LABEL, "b")
     flag = (F.col("b") > CASCADE_THRESHOLD).cast("int")
     counts = ev.confusion_counts(rest, ["g"], LABEL, flag)
-    return (auc.join(counts, "g").select(
+    found = one.join(auc, "g", "left").join(counts, "g", "left").na.fill(0, ["rows", "positives", "tp", "fp", "tn", "fn"])
+    return (found.select(
         F.col("rows").cast("long"), F.col("positives").cast("long"), F.col("auc").alias("auc_b"),
         (F.col("tp") + F.col("fp")).alias("flagged_b"), "tp", "fp", "tn", "fn"))
 

@@ -11,6 +11,7 @@ from cardguard.operators.profile import null_count_sum, round_half_away
 from cardguard.operators.sample import sample_by_key
 from cardguard.operators.split import train_part
 from cardguard.plans.common import dedup_sql, split_sql, split_transactions
+from cardguard.session import work_path
 from cardguard.sources.tables import (CARD_COLS, KEY, LABEL, M_COLS, TIME, TXN_COLUMNS, identity,
                                       raw_transactions, transactions)
 
@@ -254,9 +255,12 @@ SELECT * FROM c WHERE len(only_train) > 0 OR len(only_test) > 0 OR null_side IS
 
 # ------------------------------------------------------------------ sampling and sketches
 
-def sample_transactions(spark: SparkSession, data_dir: str, fraction: float = 0.2, seed: int = 42) -> DataFrame:
-    """Summary of a repeatable 20% sample of transactions (all 394 columns kept in the sample)."""
-    sample = sample_by_key(raw_transactions(spark, data_dir), KEY, fraction, seed)
+def sample_transactions(spark: SparkSession, data_dir: str, fraction: float = 0.2, seed: int = 42,
+                        out_path: str | None = None) -> DataFrame:
+    """Write a repeatable 20% sample of transactions with all their columns; return its rows' summary."""
+    target = out_path or work_path(spark, "sample", unique=True)
+    sample_by_key(raw_transactions(spark, data_dir), KEY, fraction, seed).write.parquet(target)
+    sample = spark.read.parquet(target)
     return sample.select(KEY, LABEL, TIME, "TransactionAmt", "ProductCD", "card1",
                          null_count_sum(TXN_COLUMNS).alias("null_columns"))
 
@@ -280,7 +284,8 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str, lg_k: int = 14) -
 
     def sketched(c: str) -> F.Column:
         x = F.col(c) if types[c] in ("string", "bigint", "int") else F.col(c).cast("string")
-        return F.hll_sketch_estimate(F.hll_sketch_agg(x, lg_k))
+        empty = F.coalesce(F.max((x == F.lit("")).cast("int")), F.lit(0)) if types[c] == "string" else F.lit(0)
+        return F.hll_sketch_estimate(F.hll_sketch_agg(x, lg_k)) + empty  # sketches pass over empty text
 
     one = txn.agg(*[sketched(c).alias(f"a{i}") for i, c in enumerate(APPROX_COLUMNS)])
     return one.select(F.inline(F.array(*[

@@ -13,7 +13,7 @@ from cardguard.operators.clean import cap_column, fit_caps, fit_means, fit_stand
 from cardguard.operators.lookup import lookup
 from cardguard.operators.split import train_part
 from cardguard.plans.common import dedup_sql, split_sql, split_transactions
-from cardguard.session import work_path
+from cardguard.session import save_table, work_path
 from cardguard.sources.lookups import write_lookups
 from cardguard.sources.tables import (D_COLS, KEY, LABEL, M_COLS, TIME, email_domain_map, identity,
                                       transactions)
@@ -245,7 +245,7 @@ FROM t, m
 def _fit_card_buckets(txn: DataFrame, boundary, limits: dict[str, int]) -> DataFrame:
     """Fit buckets on the rows of ``txn`` whose ``split`` is 'train'."""
     stats = enc.category_stats(txn.filter(F.col("split") == "train"), list(limits), LABEL)
-    return enc.bucket_table(stats, limits)
+    return save_table(enc.bucket_table(stats, limits), "fitted/buckets")
 
 
 def bucket_rare_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,7 +353,7 @@ def export_target_lookups(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Fit category-to-fraud-rate lookups on train and write one JSON object per column."""
     txn, boundary = split_transactions(spark, data_dir, [LABEL, *CARD_LIMITS, *ADDR_LIMITS])
     lookups = fit_target_lookups(txn, boundary)
-    target = out_dir or work_path(spark, "target_lookups")
+    target = out_dir or work_path(spark, "target_lookups", unique=True)
     write_lookups(lookups, target)
     return lookups
 
@@ -376,7 +376,7 @@ def bucket_by_share(spark: SparkSession, data_dir: str, min_share: float = 0.005
     """Mail domains holding under half a percent of a column's non-null rows become 'other'."""
     cols = ["P_emaildomain", "R_emaildomain"]
     txn = transactions(spark, data_dir, cols)
-    table = enc.fit_share_buckets(txn, cols, min_share)
+    table = save_table(enc.fit_share_buckets(txn, cols, min_share), "fitted/shares")
     return enc.bucket_columns(txn, table, cols).select(KEY, *cols)
 
 
@@ -397,7 +397,7 @@ def frequency_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card, address and mail values encoded by their share of all transactions, null included."""
     txn = transactions(spark, data_dir, FREQUENCY_COLUMNS)
     total = txn.count()
-    table = enc.frequency_table(txn, FREQUENCY_COLUMNS)
+    table = save_table(enc.frequency_table(txn, FREQUENCY_COLUMNS), "fitted/frequencies")
     out = enc.frequency_encode_columns(txn, table, FREQUENCY_COLUMNS, total)
     return out.select(KEY, *[f"{c}_freq_encoded" for c in FREQUENCY_COLUMNS])
 
@@ -412,34 +412,43 @@ FROM t
 ONE_HOT_COLUMNS = ["ProductCD", "card4", "card6", *M_COLS]
 
 
+def _one_hot_input(df: DataFrame, cols: list[str]) -> DataFrame:
+    """The columns as they are encoded: rare card types folded, ``M1 = 'F'`` made null."""
+    changes = {}
+    if "card6" in cols:
+        changes["card6"] = tx.remap_values("card6", CARD_TYPE_REMAP)
+    if "M1" in cols:
+        changes["M1"] = F.when(F.col("M1") != F.lit("F"), F.col("M1"))
+    return df.withColumns(changes) if changes else df
+
+
 def one_hot_frame(txn: DataFrame, train: DataFrame,
-                  cols: list[str] = ONE_HOT_COLUMNS) -> tuple[DataFrame, list[str]]:
+                  cols: list[str] = ONE_HOT_COLUMNS) -> tuple[DataFrame, dict[str, str]]:
     """Categorical columns as 0/1 flags with levels learned on train.
 
     Card type is remapped first and ``M1 = 'F'`` made null; every column but
     the product also gets a ``_nan`` flag. Returns the frame with the flags
-    added and their names, in column order, levels ascending, ``_nan`` last.
+    added, and their names by column, in column order, levels ascending, ``_nan`` last.
+    A column is called like its flag unless that name has a dot or quote or differs from
+    an earlier one only in case; then it is numbered.
     """
-    def prep(df: DataFrame) -> DataFrame:
-        changes = {}
-        if "card6" in cols:
-            changes["card6"] = tx.remap_values("card6", CARD_TYPE_REMAP)
-        if "M1" in cols:
-            changes["M1"] = F.when(F.col("M1") != F.lit("F"), F.col("M1"))
-        return df.withColumns(changes) if changes else df
-
-    levels = enc.fit_levels(prep(train), cols)
+    levels = enc.fit_levels(_one_hot_input(train, cols), cols)
     flags = enc.one_hot_flags(levels, null_level=[c for c in cols if c != "ProductCD"])
-    out = prep(txn).select(*txn.columns, *[expr.alias(name) for name, expr in flags])
-    return out, [name for name, _ in flags]
+    columns, taken = {}, {c.lower() for c in txn.columns}
+    for i, (name, _) in enumerate(flags):
+        plain = not set(name) & set(".`") and name.lower() not in taken
+        columns[name if plain else f"flag_{i}"] = name
+        taken.add(name.lower())
+    out = _one_hot_input(txn, cols).select(*txn.columns, *[expr.alias(c) for c, (_, expr) in zip(columns, flags)])
+    return out, columns
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per transaction and flag with its 0/1 value."""
     txn, boundary = split_transactions(spark, data_dir, ONE_HOT_COLUMNS)
-    wide, names = one_hot_frame(txn, train_part(txn, boundary))
-    entries = [F.struct(F.lit(n).alias("flag"), F.col(n).alias("value")) for n in names]
-    return wide.select(KEY, F.inline(F.array(*entries)))
+    txn = _one_hot_input(txn, ONE_HOT_COLUMNS)
+    return enc.one_hot_rows(txn, train_part(txn, boundary), ONE_HOT_COLUMNS, [KEY],
+                            null_level=[c for c in ONE_HOT_COLUMNS if c != "ProductCD"])
 
 
 def _one_hot_sql() -> str:

@@ -40,10 +40,11 @@ def transaction_summary(table: DataFrame) -> DataFrame:
 def ingest_transactions(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Land card_txn as one row per transaction with its timestamp; report copies dropped."""
     raw = raw_transactions(spark, data_dir, declared=True)
-    target = out_path or work_path(spark, "transactions")
+    target = out_path or work_path(spark, "transactions", unique=True)
     table = land_transactions(raw, target)
     rows, keys = raw.count(), table.count()
-    log.info("transactions: %d rows read, %d distinct keys, %d copies dropped", rows, keys, rows - keys)
+    report = spark.createDataFrame([(rows, keys, rows - keys)], "rows long, distinct_keys long, copies_dropped long")
+    report.coalesce(1).write.mode("overwrite").json(f"{target}_report")
     return transaction_summary(table)
 
 
@@ -64,7 +65,7 @@ def ingest_identity(spark: SparkSession, data_dir: str, out_path: str | None = N
         raise ValueError("card_identity: TransactionID repeats")
     flagged = (ident.join(keys, KEY, "left")
                .withColumn("has_transaction", F.coalesce("has_transaction", F.lit(False))))
-    target = out_path or work_path(spark, "identity")
+    target = out_path or work_path(spark, "identity", unique=True)
     flagged.select(*IDENTITY_COLUMNS, "has_transaction").write.mode("overwrite").parquet(target)
     table = spark.read.parquet(target)
     log.info("identity: %d keys without a transaction", table.filter(~F.col("has_transaction")).count())
@@ -94,7 +95,7 @@ def enrich_with_identity(spark: SparkSession, data_dir: str, out_path: str | Non
     ident = identity(spark, data_dir)
     id_cols = [c for c in ident.columns if c != KEY]
     joined = txn.join(ident, KEY, "left").select(*txn.columns, *id_cols)
-    target = out_path or work_path(spark, "transactions_with_identity")
+    target = out_path or work_path(spark, "transactions_with_identity", unique=True)
     joined.write.mode("overwrite").parquet(target)
     table = spark.read.parquet(target)
     return table.select(KEY, "isFraud", "TransactionAmt", "ProductCD", "id_01", "id_12", "id_31", "DeviceType",

@@ -58,9 +58,19 @@ def format_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def derived_values(reqs: DataFrame, contract: list[rq.Field], spark: SparkSession) -> DataFrame:
     """``(request_id, encoded_name, result)`` for fields with a formula, evaluated over the raw value.
 
-    Each formula is a SQL expression over ``value``; one that does not analyse
-    gives null. Absent or empty values give null.
+    Each formula is a SQL expression over ``value``; one that does not analyse, or
+    fails on a value, gives null. Absent or empty values give null.
     """
+    # Expressions take over from the session, when they are built, whether a failure ends the query.
+    strict = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        return _derived_values(reqs, contract, spark)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", strict)
+
+
+def _derived_values(reqs: DataFrame, contract: list[rq.Field], spark: SparkSession) -> DataFrame:
     usable = []
     for f in contract:
         if not f.encoded_func:
@@ -168,7 +178,7 @@ def stream_request_validation(spark: SparkSession, data_dir: str, out_path: str
     contract = rq.load_contract(request_fields(spark, data_dir))
     from cardguard.plans.modeling import data_signature
 
-    target = out_path or work_path(spark, f"streams/request_validation-{data_signature(data_dir)}")
+    target = out_path or work_path(spark, f"streams/request_validation-{data_signature(spark, data_dir, 'score_requests')}")
     query = start_validation(spark, table_path(data_dir, "score_requests"), contract, f"{target}/table",
                              f"{target}/checkpoint")
     query.awaitTermination()

@@ -36,7 +36,7 @@ MODELS = {"A": ml.PRESET_A, "B": ml.PRESET_B}
 
 
 def artefact_path(spark: SparkSession, data_dir: str) -> str:
-    return work_path(spark, f"served/{data_signature(data_dir)}")
+    return work_path(spark, f"served/{data_signature(spark, data_dir)}")
 
 
 def _ready(spark: SparkSession, path: str) -> bool:

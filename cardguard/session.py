@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "cardguard",
@@ -67,6 +67,17 @@ def work_path(spark: SparkSession, name: str, unique: bool = False) -> str:
     return f"{root}/cardguard/{leaf}"
 
 
+def save_table(df: DataFrame, name: str) -> DataFrame:
+    """Write a fitted table once to the shared folder and read it back.
+
+    Joins then reuse it instead of fitting it again, and Spark knows its size
+    when it chooses how to join.
+    """
+    path = work_path(df.sparkSession, name, unique=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_dir(path: str) -> str | None:
     """The local file-system path behind ``path`` if it is a local one."""
     if path.startswith("file:"):
