@@ -90,7 +90,7 @@ class Layer:
     def backward(self, x: np.ndarray, kept: list[tuple], errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Gradients of ``inputs`` and ``state``; ``errors`` are those of each step's state."""
         n, carry = self.hidden, 0
-        d_inputs, d_state = np.zeros_like(self.inputs.T), np.zeros_like(self.state)
+        d_steps, d_state = np.empty((3 * n, *x.shape), np.float32), np.zeros_like(self.state)
         for t in range(len(x) - 1, -1, -1):
             h, gates, q, m, new, _ = kept[t]
             dh = errors[t] + carry
@@ -100,9 +100,11 @@ class Layer:
             dg = da.copy()
             dg[2 * n:] *= gates[n:]
             d_state += dg @ h.T
-            np.add.at(d_inputs, x[t], da.T)
+            d_steps[:, t] = da
             carry = dh * gates[:n] + self.state.T @ dg
-        return d_inputs.T, d_state
+        flat = x.ravel()
+        d_inputs = np.stack([np.bincount(flat, d.ravel(), minlength=256) for d in d_steps]).astype(np.float32)
+        return d_inputs, d_state
 
 
 class ByteTagger:
