@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from cardguard.functions.time import offset_to_timestamp
 from cardguard.operators.profile import null_count_sum
 from cardguard.session import work_path
+from cardguard.sources.archives import read_zipped_csv
 from cardguard.sources.tables import (IDENTITY_COLUMNS, KEY, TIME, TXN_COLUMNS, identity, raw_transactions,
-                                      transactions)
+                                      transaction_schema, transactions)
 
 log = logging.getLogger(__name__)
 
@@ -56,6 +57,12 @@ FROM (SELECT DISTINCT * FROM card_txn)
 """
 
 
+def ingest_zipped_csv(spark: SparkSession, archives: str, out_path: str | None = None) -> DataFrame:
+    """Land transactions delivered as CSV files in the zip archives of a folder, like ``ingest_transactions``."""
+    raw = read_zipped_csv(spark, archives, transaction_schema())
+    return transaction_summary(land_transactions(raw, out_path or work_path(spark, "transactions", unique=True)))
+
+
 def ingest_identity(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Land card_identity with a key check and a flag for records with no transaction."""
     ident = identity(spark, data_dir, declared=True)
