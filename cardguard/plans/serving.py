@@ -27,7 +27,7 @@ from cardguard.plans.features import fit_target_lookups
 from cardguard.plans.modeling import data_signature
 from cardguard.plans.profiling import describe_frame
 from cardguard.plans.recipe import Preparation, fit_preparation, joined_transactions
-from cardguard.session import work_path
+from cardguard.session import path_exists, work_path
 from cardguard.sources.lookups import write_lookups
 from cardguard.sources.tables import (KEY, LABEL, TIME, email_domain_map, identity_schema, request_fields,
                                       score_requests, transaction_schema)
@@ -40,10 +40,7 @@ def artefact_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def _ready(spark: SparkSession, path: str) -> bool:
-    try:
-        return spark.read.text(f"{path}/_complete").count() == 1
-    except Exception:  # not written yet
-        return False
+    return path_exists(spark, f"{path}/_complete/_SUCCESS")
 
 
 def train_served_models(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -169,11 +166,10 @@ def decide_requests(reqs: DataFrame, contract: list[rq.Field], prep: Preparation
 def append_decisions(decisions: DataFrame, log_path: str) -> None:
     """Append decisions to the log, skipping requests it already holds (so reruns add nothing)."""
     spark = decisions.sparkSession
-    try:
-        logged = spark.read.parquet(log_path).select("request_id")
+    fresh = decisions
+    if path_exists(spark, log_path):
+        logged = spark.read.schema(decisions.select("request_id").schema).parquet(log_path)
         fresh = decisions.join(logged, "request_id", "left_anti")
-    except Exception:  # no log yet
-        fresh = decisions
     fresh.withColumn("scored_at", F.current_timestamp()).write.mode("append").parquet(log_path)
 
 
