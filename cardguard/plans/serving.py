@@ -56,7 +56,7 @@ def train_served_models(spark: SparkSession, data_dir: str, out_path: str | None
         train = ml.with_weight(prepared.filter(F.col("split") == "train"), LABEL,
                                ml.positive_weight(prepared.filter(F.col("split") == "train"), LABEL))
         for name, preset in MODELS.items():
-            model = ml.fit_boosted(train, features, LABEL, preset)
+            model = ml.fit_boosted(train, features, LABEL, preset, KEY)
             ml.save_model(model, features, f"{path}/{name}")
         models = {n: ml.load_model(spark, f"{path}/{n}")[0] for n in MODELS}
         scored = score_prepared(models, prepared, features, [KEY, LABEL, "split"])
