@@ -27,7 +27,7 @@ from cardguard.llm.common import documents, saved
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"(?<![0-9a-f])[0-9a-f]{32,}+"
-WEAK = r"(?<![A-Za-z0-9/+=])(?=[A-Za-z/+]*[0-9])(?=[A-Z0-9/+]*[a-z])(?=[a-z0-9/+]*[A-Z])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+=])"
+WEAK = r"(?<![A-Za-z0-9/+])(?=[A-Za-z/+]*[0-9])(?=[A-Z0-9/+]*[a-z])(?=[a-z0-9/+]*[A-Z])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+=])"
 ENDPOINT = r"(?:https?|jdbc:[a-z]+|s3)://[A-Za-z0-9.-]+(?::[0-9]+)?"
 BASE = {"assign": ASSIGN, "access": ACCESS, "hex": HEX}
 LINKED = {"weak": WEAK, "endpoint": ENDPOINT}

@@ -136,6 +136,14 @@ def test_credentials(spark, make_docs):
     assert not linked[3] and not linked[6]         # nothing beside them, or too far away
 
 
+def test_unquoted_settings_are_linked(make_docs):
+    # Made up for the test, like the keys above.
+    text = f"AWS_ACCESS_KEY_ID={ACCESS}\nAWS_SECRET_ACCESS_KEY={WEAK}\nENDPOINT=https://store.example.com\n"
+    spans = credentials.find_credentials(make_docs([text])).first()["spans"]
+    assert [(credentials.KINDS[s["kind"]], text[s["start"]:s["end"]]) for s in spans] == [
+        ("access", ACCESS), ("weak", WEAK), ("endpoint", "https://store.example.com")]
+
+
 def test_credentials_of_an_empty_table(make_docs):
     assert credentials.find_credentials(make_docs(["x"]).limit(0)).collect() == []
 
