@@ -27,6 +27,20 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def document_key() -> Column:
+    """What tells documents apart: the id and a hash of the text, ordered by id with missing ids last.
+
+    Equal keys have equal nulls, so what is found out about one document never touches
+    others that lack an id or share it.
+    """
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+
+
+def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents whose :func:`document_key` is not in the only column of ``keys``."""
+    return docs.join(keys.toDF("key_").distinct(), document_key() == F.col("key_"), "left_anti")
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z only; every other letter stays as it is."""
     return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))

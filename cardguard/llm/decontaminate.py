@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardguard.llm.common import ascii_lower, documents, saved
+from cardguard.llm.common import ascii_lower, document_key, documents, saved, without
 
 NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WINDOW = 10
@@ -94,8 +94,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents that hold no window of any item."""
-    hit = find_contamination(docs, items, window).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    found = find_contamination(docs.select(document_key().alias("doc_id"), "text"), items, window)
+    return without(docs, found.where("n_hit > 0").select("doc_id"))
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

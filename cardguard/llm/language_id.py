@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardguard.llm.common import documents
+from cardguard.llm.common import document_key, documents, without
 
 UNKNOWN = "und"
 SEGMENT = 128         # bytes that the network reads in one go
@@ -220,8 +220,8 @@ def held_out(column: str = "doc_id") -> Column:
 def keep_identified(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """The documents in a known language: those without any letter go, and those that could be in any language."""
     tagger = fit_tagger(docs.where(~held_out()).select(F.col("doc_id").alias("id"), "text", "lang"))
-    unknown = identify(docs, tagger).where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < min_score)).select(F.col("id").alias("id_")).distinct()
-    return docs.join(unknown, docs["doc_id"].eqNullSafe(F.col("id_")), "left_anti")
+    found = identify(docs.select(document_key().alias("key"), "text"), tagger, id_col="key")
+    return without(docs, found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < min_score)).select("id"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ hash lies below a threshold.
 The threshold is found without sorting: sizes are summed by source and leading hash bits,
 the running sum names the bucket in which the rest of the target ends, and only the rows
 of that boundary bucket are summed again by their next bits. Thresholds are nested: a
-larger target keeps every document that a smaller one takes. Hashes depend on ids only,
-so reruns agree. Everything is built from DataFrame functions.
+larger target keeps every document that a smaller one takes. Hashes depend on ids and
+texts only, so reruns agree. Everything is built from DataFrame functions.
 
 Defined cases: a null text has size 0; null is a source of its own and comes last; empty
 documents are taken by their hash like others and add nothing; repeated rows share one
@@ -55,9 +55,12 @@ def _level(hash_: Column, level: int) -> Column:
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = MAX_REPEATS, id_col: str = "doc_id",
         text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """``(id, source, size, source_size, target, copies)``: how often the mix takes each document."""
+    """``(id, hash, source, size, source_size, target, copies)``: how often the mix takes each document.
+
+    ``hash`` is that of id and text, so documents without an id are drawn one by one too.
+    """
     sized = saved(docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.xxhash64(F.col(id_col)).alias("hash"),
+        F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.xxhash64(id_col, text_col).alias("hash"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sized")
     targets = source_targets(sized, weights, max_repeats)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
@@ -85,15 +88,17 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int
     state = state.select(F.col("source").alias("of"), "source_size", "target", "copies", limit.alias("limit"))
     more = (_level(F.col("hash"), LEVELS - 1) < F.col("limit")) & (F.col("copies") < max_repeats)
     return sized.join(state, sized["source"].eqNullSafe(F.col("of"))).select(
-        "id", "source", "size", "source_size", "target", (F.col("copies") + more.cast("int")).alias("copies"))
+        "id", "hash", "source", "size", "source_size", "target", (F.col("copies") + more.cast("int")).alias("copies"))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = MAX_REPEATS) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it."""
     copies = mix(docs, weights, max_repeats).where("copies > 0").select(
-        F.col("id").alias("id_"), F.col("source").alias("source_"), "copies").distinct()
-    same = docs["doc_id"].eqNullSafe(F.col("id_")) & docs["source"].eqNullSafe(F.col("source_"))
-    times = F.explode(F.sequence(F.lit(1), F.col("copies")))
+        F.col("id").alias("id_"), F.col("source").alias("source_"), F.col("hash").alias("hash_"),
+        F.col("copies").alias("copies_")).distinct()
+    same = ((F.xxhash64(docs["doc_id"], docs["text"]) == F.col("hash_")) & docs["doc_id"].eqNullSafe(F.col("id_"))
+            & docs["source"].eqNullSafe(F.col("source_")))
+    times = F.explode(F.sequence(F.lit(1), F.col("copies_")))
     return docs.join(copies, same).select(*(docs[c] for c in docs.columns), times.alias("copy_")).drop("copy_")
 
 

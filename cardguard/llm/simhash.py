@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardguard.llm.common import bounded_pairs, components, documents, saved
+from cardguard.llm.common import bounded_pairs, components, document_key, documents, saved, without
 
 SEED = 42
 TREE_ROWS = 20_000      # most fingerprints in one tree
@@ -175,12 +175,12 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, i
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """The documents without near-copies: of each group one row with the smallest ``doc_id`` stays.
 
-    Documents without an id all stay, as none of them can be named.
+    One without an id stays only where its whole group has none. Rows that share an id
+    but not the text are documents of their own.
     """
-    groups = simhash_groups(docs, shingle_words, max_bits)
-    copies = groups.where("id > component").select(F.col("id").alias("doc_id")).distinct()
-    named = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).union(docs.where("doc_id is null"))
+    groups = simhash_groups(docs.select(document_key().alias("key"), "text"), shingle_words, max_bits, id_col="key")
+    kept = without(docs, groups.where("id > component").select("id"))
+    return kept.withColumn("key_", document_key()).dropDuplicates(["key_"]).select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

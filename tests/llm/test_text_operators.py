@@ -3,14 +3,17 @@
 import collections
 import hashlib
 import os
+import random
 import re
 import zlib
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from cardguard.llm import credentials, decontaminate, mixing, simhash, token_counts, token_ids
+from cardguard.llm import credentials, decontaminate, language_id, mixing, simhash, token_counts, token_ids
+from .conftest import sentence
 
 BYTE_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORD_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -113,6 +116,20 @@ def test_one_document_of_each_group_stays(make_docs, odd_texts):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(reachable(codes, 3)))
 
 
+# Documents that an id does not tell apart
+
+@pytest.mark.parametrize("number", [None, 7])
+def test_stages_judge_documents_that_share_an_id_by_their_text(spark, make_docs, number):
+    rng = random.Random(6)
+    texts = [sentence(rng, 80) for _ in range(6)]
+    docs = make_docs([*texts, texts[0], "", None]).withColumn("doc_id", F.lit(number).cast("long"))
+    left = lambda kept: sorted(r["text"] or "" for r in kept.collect())
+    assert left(simhash.keep_one_per_group(docs)) == sorted([*texts, ""])
+    items = spark.createDataFrame([(1, texts[2])], "item_id long, text string")
+    assert left(decontaminate.drop_contaminated(docs, items)) == sorted([*texts[:2], *texts[3:], texts[0], "", ""])
+    assert left(language_id.keep_identified(docs, min_score=0)) == sorted([*texts, texts[0]])
+
+
 # Credentials. All keys and passwords below are made up for the tests.
 
 ACCESS = "AKIA" + "Q7" * 8
@@ -218,5 +235,15 @@ def test_mix_meets_targets(make_docs):
     assert mixed.columns == docs.columns and mixed.count() == sum(r["copies"] for r in rows)
 
 
+def test_documents_without_an_id_are_mixed_one_by_one(make_docs):
+    docs = make_docs([f"w{i} " + "w " * 9 for i in range(900)], sources=["a"] * 300 + ["b"] * 600)
+    mixed = mixing.mixed_documents(docs.withColumn("doc_id", F.lit(None).cast("long")))
+    taken = {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()}
+    assert abs(taken["a"] - 300) <= 1 and abs(taken["b"] - 600) <= 1
+    half = mixing.mixed_documents(docs.withColumn("doc_id", F.lit(None).cast("long")), weights=(1, 1))
+    taken = {r["source"]: r["count"] for r in half.groupBy("source").count().collect()}
+    assert abs(taken["a"] - 450) <= 1 and abs(taken["b"] - 450) <= 1
+
+
 def test_mix_of_an_empty_table(make_docs):
     assert mixing.mix(make_docs(["x"]).limit(0)).collect() == []
