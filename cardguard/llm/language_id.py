@@ -6,7 +6,8 @@ mean over its positions. Texts are read whole, as segments of fixed length that
 processed side by side, so a long text needs no more steps than a short one.
 
 The network is trained here with numpy, by backpropagation through time, on pieces of a
-bounded sample of labelled documents. Gates are piecewise linear and the candidate state
+bounded sample of the labelled documents of each language, so a rare one is learned
+like the others. Gates are piecewise linear and the candidate state
 is softsign, which cost a fraction of exponentials on whole arrays.
 
 Defined cases: a text that is null or has no letter is ``und`` with score 0; without any
@@ -22,12 +23,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardguard.llm.common import document_key, documents, without
+from cardguard.llm.common import class_sample, document_key, documents, without
 
 UNKNOWN = "und"
 SEGMENT = 128         # bytes that the network reads in one go
 BATCH = 4_096         # segments side by side
-FIT_DOCS = 3_000      # labelled documents to learn from, about
+FIT_DOCS = 1_500      # labelled documents of each language to learn from, about
 MIN_SCORE = 0.3       # mean probability of the best language below which a text is in none
 PIECES, PIECE = 4, 100  # pieces of a labelled document, and their characters
 
@@ -179,13 +180,11 @@ class ByteTagger:
 
 
 def fit_tagger(labelled: DataFrame, fit_docs: int = FIT_DOCS, steps: int = 400) -> ByteTagger | None:
-    """Train on rows ``(id, text, lang)``; about ``fit_docs`` of them, chosen by the hash of their ids, are used."""
-    labelled = labelled.where("lang is not null and length(text) > 0")
-    share = min(1.0, fit_docs / max(1, labelled.count()))
+    """Train on rows ``(id, text, lang)``; about ``fit_docs`` of each language are used."""
+    labelled = class_sample(labelled.where("lang is not null and length(text) > 0"), "lang", fit_docs)
     at = F.transform(F.sequence(F.lit(0), F.lit(PIECES - 1)), lambda i: F.col("text").substr(
         (F.greatest(F.length("text") - PIECE, F.lit(0)) * i / (PIECES - 1)).cast("int") + 1, F.lit(PIECE)))
-    rows = (labelled.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(1e6 * share) + 1)
-            .select("id", "lang", F.array_distinct(at).alias("pieces")).limit(2 * fit_docs).collect())
+    rows = labelled.select("id", "lang", F.array_distinct(at).alias("pieces")).collect()
     languages = sorted({r["lang"] for r in rows})
     if not languages:
         return None

@@ -6,8 +6,9 @@ word, how many appear only once disguises such as ``1d10t`` or ``s.c.u.m`` are u
 and the rates of capitals, exclamation marks, other punctuation and digits. They are
 computed over whole texts, one pass each.
 
-Trees are fitted with MLlib on a bounded sample of labelled documents; an isotonic
-regression on documents that the trees have not seen turns their output into a probability.
+Trees are fitted with MLlib on a bounded sample of each label's documents, so rare toxic
+ones are not thinned out; an isotonic regression on documents that the trees have not seen,
+weighted by how many each stands for, turns their output into a probability.
 
 Defined cases: a null text is empty and gets the score of a text without features; labels
 other than 0 and 1 are not learned from; without both labels every score is the share of
@@ -27,7 +28,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardguard.llm.common import documents, saved
+from cardguard.llm.common import class_sample, documents, saved
 
 INSULTS = ["idiot", "moron", "stupid", "dumb", "loser", "scum", "trash", "clown", "pathetic", "worthless", "disgusting",
            "imbecile", "fool", "garbage", "vermin", "dummkopf", "arschloch", "abschaum", "imbécile", "connard", "ordure",
@@ -36,7 +37,7 @@ SECOND_PERSON = ["you", "your", "yours", "yourself", "u", "ur", "du", "dich", "d
                  "tu", "te", "toi", "vous", "votre", "tú", "usted", "ustedes", "vosotros"]
 FEATURES = ["words", "insults", "learned", "hits", "learned_weight", "addressed", "second_person", "disguised", "densest",
             "capitals", "exclamations", "punctuation", "digits"]
-FIT_DOCS = 20_000      # labelled documents that lexicon and trees are fitted on, about
+FIT_DOCS = 20_000      # toxic documents, and as many others, that lexicon and trees are fitted on, about
 LEXICON_WORDS = 300    # most words of the learned lexicon
 NEAR = 5               # words between an insult and a second-person word
 DENSE = 50             # words of the stretch whose insults ``densest`` counts
@@ -112,20 +113,20 @@ class ToxicityModel:
         self.lexicon, self.trees = {}, None
         if not 0 < self.rate < 1:
             return
-        share = int(1e6 * min(1.0, fit_docs / counts["n"])) + 1
-        sample = saved(labelled.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share), "labelled")
+        sample = saved(class_sample(labelled, "toxic", fit_docs), "labelled")
         calibrate = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(4)) == 0
         self.lexicon = learn_lexicon(sample.where(~calibrate))
         self.vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
         rows = self.vectors.transform(text_features(sample, self.lexicon).join(
-            sample.select("id", F.col("toxic").cast("double").alias("toxic")), "id"))
-        rows = saved(rows.select("toxic", "features", calibrate.alias("calibrate")).orderBy("id"), "features").coalesce(4)
+            sample.select("id", F.col("toxic").cast("double").alias("toxic"), "weight"), "id"))
+        rows = saved(rows.select("toxic", "weight", "features", calibrate.alias("calibrate")).orderBy("id"), "features").coalesce(4)
         known, unseen = rows.where("not calibrate"), rows.where("calibrate")
         if min(x.select("toxic").distinct().count() for x in (known, unseen)) < 2:
             return
         self.trees = GBTClassifier(labelCol="toxic", maxIter=trees, maxDepth=depth, stepSize=0.2, seed=seed,
                                    minInstancesPerNode=10).fit(known)
-        self.calibration = IsotonicRegression(labelCol="toxic", featuresCol="raw", predictionCol="score").fit(self._raw(unseen))
+        self.calibration = IsotonicRegression(
+            labelCol="toxic", featuresCol="raw", predictionCol="score", weightCol="weight").fit(self._raw(unseen))
 
     def _raw(self, rows: DataFrame) -> DataFrame:
         scored = self.trees.transform(rows)

@@ -5,9 +5,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cardguard.llm import embedding_dedup, language_id, toxicity, warc
-from cardguard.llm.common import components
+from cardguard.llm.common import class_sample, components
 
 # Syllables of two invented languages.
 TONGUES = {"aa": ["ka", "ro", "mi", "tu"], "bb": ["scht", "ung", "eit", "ö"]}
@@ -59,6 +60,14 @@ def test_languages_are_learned_and_odd_texts_are_unknown(spark, make_docs):
     assert {r["lang_pred"] for r in language_id.identify(docs, None).collect()} == {"und"}
 
 
+def test_rare_classes_are_sampled_like_common_ones(spark):
+    rows = spark.range(20_000).selectExpr("id", "concat('text ', id) text", "if(id < 19990, 'aa', 'bb') lang")
+    taken = {r["lang"]: (r["n"], r["all"]) for r in class_sample(rows.union(rows), "lang", 200).groupBy("lang").agg(
+        F.count("*").alias("n"), F.sum("weight").alias("all")).collect()}
+    assert taken["bb"] == (10, 10) and 150 < taken["aa"][0] < 300 and abs(taken["aa"][1] / 19_990 - 1) < 0.3
+    assert language_id.fit_tagger(rows, fit_docs=200, steps=1).languages == ["aa", "bb"]
+
+
 def test_long_texts_are_read_to_the_end():
     rng = random.Random(2)
     pieces = [(invented(rng, t, 40).encode(), i) for _ in range(60) for i, t in enumerate(TONGUES)]
