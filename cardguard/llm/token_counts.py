@@ -12,8 +12,8 @@ are joined to the frequencies. A word that every document holds thus costs one e
 block, not one per document. Lists and frequencies travel as compressed arrays.
 
 Defined cases: a null or empty text has 0 tokens; special-token strings inside a text
-count as the single token that the library gives them; repeated rows stay; rows without
-an id are left out, as nothing could name their count; other columns are not read.
+count as the single token that the library gives them; repeated rows and rows without
+an id stay; other columns are not read.
 """
 
 from __future__ import annotations
@@ -87,17 +87,17 @@ class Block:
     def clear(self) -> None:
         self.docs, self.steps, self.freqs, self.entries = [], [], [], 0
 
-    def add(self, number: int, text: str, pieces: list[str]) -> None:
+    def add(self, number: int, unnamed: bool, text: str, pieces: list[str]) -> None:
         counts, slots = Counter(pieces), self.slots
         at = np.fromiter((slots.setdefault(w, len(slots)) for w in counts), np.int64, len(counts))
         order = np.argsort(at)
         self.steps.append(np.diff(at[order], prepend=0))
         self.freqs.append(np.fromiter(counts.values(), np.int64, len(counts))[order])
-        self.docs.append((number, len(text.encode("utf-8", "surrogatepass")), len(counts)))
+        self.docs.append((number, unnamed, len(text.encode("utf-8", "surrogatepass")), len(counts)))
         self.entries, self.chars = self.entries + len(counts), self.chars + len(text)
 
     def frequencies(self) -> pd.DataFrame:
-        """The documents since the last call: ids, bytes, distinct pre-tokens; slots as steps; frequencies."""
+        """The documents since the last call: ids, whether they are missing, bytes, distinct pre-tokens; slots as steps; frequencies."""
         data = pack(*np.array(self.docs, dtype=np.int64).T, np.concatenate(self.steps), np.concatenate(self.freqs))
         self.clear()
         return pd.DataFrame({"block": [self.name], "bucket": pd.array([None], "Int32"), "data": [data]})
@@ -117,12 +117,12 @@ class Block:
 
 
 def piece_blocks(rows: DataFrame, tokenizer_file: str, buckets: int, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """Blocks of ``rows (id long, text)``: lists of distinct pre-tokens, and documents' frequencies."""
+    """Blocks of ``rows (id long, unnamed boolean, text)``, ids being filled in where missing: lists of distinct pre-tokens, and documents' frequencies."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         split, block = _splitter(tokenizer_file), Block(buckets)
         for batch in batches:
-            for number, text in zip(batch["id"], batch["text"]):
-                block.add(number, text or "", split(text or ""))
+            for number, unnamed, text in zip(batch["id"], batch["unnamed"], batch["text"]):
+                block.add(number, unnamed, text or "", split(text or ""))
                 if block.entries >= ROW_ENTRIES or block.chars >= block_chars:
                     yield block.frequencies()
                 if block.chars >= block_chars:
@@ -169,13 +169,13 @@ def _sum_block(freqs: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
     weight[slots[:-1]] = pieces[:-1]
     out = []
     for data in freqs["data"]:
-        ids, n_bytes, sizes, steps, times = unpack(data)
+        ids, unnamed, n_bytes, sizes, steps, times = unpack(data)
         ends = np.cumsum(sizes)
         # Steps restart with each document: take off what the ones before it add up to.
         total = np.concatenate([[0], np.cumsum(steps)])
         at = total[1:] - np.repeat(total[ends - sizes], sizes)
         sums = np.concatenate([[0], np.cumsum(weight[at] * times)])
-        out.append(pd.DataFrame({"id": ids, "n_bytes": n_bytes, "n_tokens": sums[ends] - sums[ends - sizes]}))
+        out.append(pd.DataFrame({"id": pd.arrays.IntegerArray(ids, unnamed > 0), "n_bytes": n_bytes, "n_tokens": sums[ends] - sums[ends - sizes]}))
     return pd.concat(out)
 
 
@@ -187,7 +187,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     default four for each of the session's shuffle partitions, so it follows the input.
     """
     buckets = buckets or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
+    number = F.col(id_col).cast("long")
+    rows = docs.select(F.coalesce(number, F.lit(0)).alias("id"), number.isNull().alias("unnamed"), F.col(text_col).alias("text"))
     blocks = saved(piece_blocks(rows, tokenizer_file, buckets, block_chars), "blocks")
     counts = count_pieces(blocks.where("bucket is not null"), tokenizer_file).withColumnRenamed("block", "of")
     return (blocks.where("bucket is null").select("block", "data").groupBy("block").cogroup(counts.groupBy("of"))

@@ -40,6 +40,12 @@ def test_token_counts_keep_repeated_rows_and_empty_tables(make_docs):
     assert token_counts.count_tokens(docs.limit(0), BYTE_BPE).collect() == []
 
 
+def test_token_counts_keep_rows_without_an_id(make_docs):
+    docs = make_docs(["one two", "three", None]).withColumn("doc_id", F.expr("if(doc_id = 1, 9007199254740993, null)"))
+    got = [(r["id"], r["n_bytes"]) for r in token_counts.count_tokens(docs, BYTE_BPE).collect()]
+    assert sorted(got, key=str) == sorted([(None, 7), (2 ** 53 + 1, 5), (None, 0)], key=str)
+
+
 # Token-id files
 
 def test_token_files_round_trip(spark, make_docs, odd_texts, tmp_path):
