@@ -41,17 +41,18 @@ def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return docs.join(keys.toDF("key_").distinct(), document_key() == F.col("key_"), "left_anti")
 
 
-def class_sample(rows: DataFrame, label: str, size: int) -> DataFrame:
-    """About ``size`` of the ``rows (id, text, ...)`` for each value of ``label``, or all that it has.
+def class_sample(rows: DataFrame, label: str, size: int, key: tuple[str, ...] = ("id", "text")) -> DataFrame:
+    """About ``size`` of the ``rows`` for each value of ``label``, or all that it has.
 
-    Rows are chosen by the hash of id and text, so reruns agree; repeated ones count once.
-    ``weight`` tells how many rows each one stands for.
+    Rows are chosen by the hash of their ``key``, so reruns agree; repeated ones count once.
+    ``weight`` tells how many rows each one stands for. Only chosen rows are shuffled: the
+    table of weights, which every task gets, has a row per class, and so has any model of them.
     """
-    hashed = rows.withColumn("hash_", F.xxhash64("id", "text"))
+    hashed = rows.withColumn("hash_", F.xxhash64(*key))
     # The count is approximate: a class up to a tenth above the size is taken whole.
     weight = F.greatest(F.lit(1.0), F.approx_count_distinct("hash_") / (1.1 * size))
     sizes = hashed.groupBy(label).agg(weight.alias("weight"))
-    return (hashed.join(sizes, label).where((F.col("hash_") / 2.0 ** 64 + 0.5) * F.col("weight") <= 1)
+    return (hashed.join(F.broadcast(sizes), label).where((F.col("hash_") / 2.0 ** 64 + 0.5) * F.col("weight") <= 1)
             .dropDuplicates([label, "hash_"]).drop("hash_"))
 
 

@@ -86,10 +86,10 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
     fresh = F.greatest(F.col("end") - F.greatest("start", F.coalesce(F.max("end").over(before), F.lit(0))), F.lit(0))
     covered = spans.withColumn("fresh", fresh).groupBy("key").agg(F.sum("fresh").alias("n_hit"))
     of = (hits.join(windows, "words").select("key", "item_id").distinct()
-          .groupBy("key").agg(F.array_sort(F.collect_list(F.col("item_id").cast("string"))).alias("items")))
+          .groupBy("key").agg(F.array_sort(F.collect_list(F.struct(F.col("item_id").cast("string").alias("item_id")))).alias("items")))
     return (matched.where("first").select("key", "doc_id", "n_words").join(covered.join(of, "key"), "key", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-                    F.coalesce("items", F.array().cast("array<string>")).alias("items")))
+                    F.coalesce(F.col("items.item_id"), F.array().cast("array<string>")).alias("items")))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:

@@ -11,8 +11,8 @@ so that the wanted share of these hardest partners would be met. A pair is compa
 in the larger of the two home cells.
 
 Defined cases: vectors that are null or zero or hold null, NaN or infinite components
-link with nothing, as do vectors without a label or id or of an unusual length. Rows that repeat an id count as
-one vector. Exact copies are collapsed before the search and counted afterwards.
+link with nothing, as do vectors without a label or id. Vectors of different lengths are compared apart. Rows that
+repeat an id count as one vector. Exact copies are collapsed before the search and counted afterwards.
 """
 
 from __future__ import annotations
@@ -56,17 +56,20 @@ class MultiIndex:
         away -= (away * sample).sum(1, keepdims=True) * sample
         away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
         partner = threshold * sample + math.sqrt(1 - threshold ** 2) * away
-        a, b = self.grid(sample), self.grid(partner)
-        home_a, home_b = a.argmin(1), b.argmin(1)
+        (home_a, a), (home_b, b) = ((d.argmin(2), d) for d in (self.distances(sample), self.distances(partner)))
         # The vector with the smaller home cell searches for the other.
-        excess = np.where(home_a <= home_b, a[np.arange(len(a)), home_b] - a.min(1), b[np.arange(len(b)), home_a] - b.min(1))
+        to_b, to_a = (np.take_along_axis(d, home[:, :, None], 2)[:, :, 0].sum(0) - d.min(2).sum(0) for d, home in ((a, home_b), (b, home_a)))
+        excess = np.where(self.cell(home_a) <= self.cell(home_b), to_b, to_a)
         self.slack = float(np.quantile(excess, recall)) + 1e-9
 
-    def grid(self, vectors: np.ndarray) -> np.ndarray:
-        """Summed squared distances of each vector's halves to all cells."""
-        first, second = ((c ** 2).sum(1) - 2 * part @ c.T for c, part in
-                         zip(self.books, (vectors[:, :self.half], vectors[:, self.half:])))
-        return (first[:, :, None] + second[:, None, :]).reshape(len(vectors), -1)
+    def distances(self, vectors: np.ndarray) -> np.ndarray:
+        """Squared distances of each vector's halves to the codewords, but for a constant: (half, vector, codeword)."""
+        return np.stack([(c ** 2).sum(1) - 2 * part @ c.T for c, part in
+                         zip(self.books, (vectors[:, :self.half], vectors[:, self.half:]))])
+
+    def cell(self, words: np.ndarray) -> np.ndarray:
+        """Numbers of the cells that belong to pairs of codewords."""
+        return words[0] * self.words + words[1]
 
     def visits(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(row, cell, home cell): each row's home and the later cells within the slack, by multi-sequence order.
@@ -74,8 +77,7 @@ class MultiIndex:
         The codewords of each half are sorted by distance, so the first cell beyond the
         slack ends a row of the grid, and rows whose best cell is beyond it are never opened.
         """
-        dist = [(c ** 2).sum(1) - 2 * part @ c.T for c, part in
-                zip(self.books, (vectors[:, :self.half], vectors[:, self.half:]))]
+        dist = self.distances(vectors)
         order = [np.argsort(d, axis=1) for d in dist]
         excess = [np.take_along_axis(d, o, 1) for d, o in zip(dist, order)]
         excess = [e - e[:, :1] for e in excess]
@@ -129,14 +131,19 @@ def link_vectors(rows: DataFrame, threshold: float = 0.93, recall: float = 0.99,
     valid = F.col("id").isNotNull() & F.col("label").isNotNull() & F.forall(
         "vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))) & F.exists("vector", lambda x: x != 0)
     valid = F.coalesce(valid, F.lit(False))
-    width = rows.where(valid).agg(F.mode(F.size("vector"))).first()[0] or 0
-    once = saved(rows.where(valid & (F.size("vector") == width)).dropDuplicates(["id"]), "vectors")
+    once = saved(rows.where(valid).dropDuplicates(["id"]).withColumn("size", F.size("vector")), "vectors")
+    links = once.limit(0).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
+    for size in [r[0] for r in once.select("size").distinct().orderBy("size").collect()]:
+        links = links.union(_link_length(once.where(F.col("size") == size).drop("size"), threshold, recall, fit_rows, cell_rows, group_rows))
+    return rows.select("id").join(links, "id", "left").select("id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
+                                                              F.coalesce("component", "id").alias("component"))
+
+
+def _link_length(once: DataFrame, threshold: float, recall: float, fit_rows: int, cell_rows: int, group_rows: int) -> DataFrame:
+    """Links of vectors of one length, which have distinct ids."""
     same = ["label", "vector"]
     distinct = saved(once.groupBy(*same).agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct")
     total, labels = distinct.agg(F.count("*"), F.countDistinct("label")).first()
-    result = rows.select("id")
-    if not total:
-        return result.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
     sample = distinct.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < math.ceil(1e6 * min(1, fit_rows / total)))
     points = unit([r[0] for r in (sample.select("vector").limit(2 * fit_rows).collect() or distinct.select("vector").take(1))])
     words = math.ceil(math.sqrt(max(1, total / labels / cell_rows)))
@@ -161,10 +168,8 @@ def link_vectors(rows: DataFrame, threshold: float = 0.93, recall: float = 0.99,
     roots = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     classes = (distinct.join(links, "id", "left").join(roots.withColumnRenamed("node", "id"), "id", "left")
                .select(*same, "copies", "links", F.coalesce("root", "id").alias("component")))
-    each = once.join(classes, same).select(
+    return once.join(classes, same).select(
         "id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), "component")
-    return result.join(each, "id", "left").select("id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                                                  F.coalesce("component", "id").alias("component"))
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

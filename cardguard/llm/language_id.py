@@ -5,9 +5,9 @@ label every position with language probabilities, and a document's probabilities
 mean over its positions. Texts are read whole, as segments of fixed length that are
 processed side by side, so a long text needs no more steps than a short one.
 
-The network is trained here with numpy, by backpropagation through time, on pieces of a
-bounded sample of the labelled documents of each language, so a rare one is learned
-like the others. Gates are piecewise linear and the candidate state
+The network is trained here with numpy, by backpropagation through time, on a bounded
+sample of segments from all parts of a bounded sample of each language's documents, so a
+rare one is learned like the others. Gates are piecewise linear and the candidate state
 is softsign, which cost a fraction of exponentials on whole arrays.
 
 Defined cases: a text that is null or has no letter is ``und`` with score 0; without any
@@ -23,14 +23,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardguard.llm.common import class_sample, document_key, documents, without
+from cardguard.llm.common import class_sample, document_key, documents, saved, without
 
 UNKNOWN = "und"
 SEGMENT = 128         # bytes that the network reads in one go
 BATCH = 4_096         # segments side by side
 FIT_DOCS = 1_500      # labelled documents of each language to learn from, about
 MIN_SCORE = 0.3       # mean probability of the best language below which a text is in none
-PIECES, PIECE = 4, 100  # pieces of a labelled document, and their characters
+FIT_SEGMENTS = 6_000  # segments of these documents to learn from, about, for each language
+FIT_BYTES = 64        # bytes of such a segment, but for a text's last
 
 
 def segments(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -118,12 +119,12 @@ class ByteTagger:
         self.out = rng.normal(0, 0.3, (len(languages), 2 * hidden)).astype(np.float32)
         self.bias = np.zeros((len(languages), 1), np.float32)
 
-    def fit(self, pieces: list[bytes], labels: np.ndarray, steps: int = 400, batch: int = 256, length: int = 64,
+    def fit(self, pieces: list[bytes], labels: np.ndarray, steps: int = 400, batch: int = 256, length: int = FIT_BYTES,
             rate: float = 0.02, seed: int = 5) -> ByteTagger:
-        """Train on single segments of the pieces with Adam; the loss is cross-entropy at every position."""
+        """Train on single segments of the pieces with Adam; the loss is cross-entropy at every position of the text."""
         rng = np.random.default_rng(seed)
         rows, used, owner = segments(pieces, length)
-        rows, labels = rows[used == length], labels[owner][used == length]
+        labels = labels[owner]
         if not len(rows):
             return self
         weight = 1 / np.maximum(np.bincount(labels, minlength=len(self.languages)), 1)
@@ -140,7 +141,8 @@ class ByteTagger:
             p = np.exp(logits - logits.max(1, keepdims=True))
             p /= p.sum(1, keepdims=True)
             p[:, y, np.arange(batch)] -= 1
-            p /= batch * len(x)
+            text = np.arange(len(x))[:, None] < used[pick]
+            p *= text[:, None] / text.sum()
             errors = self.out.T @ p
             gradients = [*self.layers[0].backward(x, ahead, errors[:, :n]),
                          *self.layers[1].backward(x[::-1], back, errors[::-1, n:]),
@@ -179,17 +181,17 @@ class ByteTagger:
         return total / np.maximum([[len(t)] for t in texts], 1)
 
 
-def fit_tagger(labelled: DataFrame, fit_docs: int = FIT_DOCS, steps: int = 400) -> ByteTagger | None:
-    """Train on rows ``(id, text, lang)``; about ``fit_docs`` of each language are used."""
-    labelled = class_sample(labelled.where("lang is not null and length(text) > 0"), "lang", fit_docs)
-    at = F.transform(F.sequence(F.lit(0), F.lit(PIECES - 1)), lambda i: F.col("text").substr(
-        (F.greatest(F.length("text") - PIECE, F.lit(0)) * i / (PIECES - 1)).cast("int") + 1, F.lit(PIECE)))
-    rows = labelled.select("id", "lang", F.array_distinct(at).alias("pieces")).collect()
+def fit_tagger(labelled: DataFrame, fit_docs: int = FIT_DOCS, fit_segments: int = FIT_SEGMENTS, steps: int = 400) -> ByteTagger | None:
+    """Train on rows ``(id, text, lang)``; about ``fit_segments`` pieces of ``fit_docs`` texts of each language are used."""
+    known = labelled.select("id", "text", "lang").where("lang is not null and length(text) > 0")
+    whole = F.encode("text", "UTF-8")
+    cut = F.transform(F.sequence(F.lit(0), F.octet_length("text") - 1, F.lit(FIT_BYTES)), lambda i: F.substring(whole, i + 1, F.lit(FIT_BYTES)))
+    pieces = saved(class_sample(known, "lang", fit_docs).select("id", "lang", F.posexplode(cut).alias("at", "piece")), "segments")
+    rows = class_sample(pieces, "lang", fit_segments, key=("id", "at", "piece")).select("lang", "piece").collect()
     languages = sorted({r["lang"] for r in rows})
     if not languages:
         return None
-    rows = sorted(rows, key=lambda r: (str(r["id"]), r["lang"], r["pieces"]))
-    pieces = [(p.encode("utf-8", "replace"), languages.index(r["lang"])) for r in rows for p in r["pieces"]]
+    pieces = sorted((bytes(r["piece"]), languages.index(r["lang"])) for r in rows)
     return ByteTagger(languages).fit([p for p, _ in pieces], np.array([y for _, y in pieces]), steps)
 
 

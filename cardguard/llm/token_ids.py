@@ -31,7 +31,7 @@ from cardguard.session import work_path
 
 END_ID = 1
 BLOCK_IDS = 500_000       # ids after which a block ends with its document
-CACHED_WORDS = 500_000    # words whose ids a worker remembers
+CACHED_WORDS = 500_000    # words after which a worker forgets those it has not met lately
 BLOCK = "part int, block int, first long, n_ids long, width int, ids array<{}>, starts array<int>, packed binary"
 
 
@@ -78,12 +78,16 @@ class WordEncoder:
         if steps != ["NFC", "Replace", "Lowercase"] or split.get("type") != "Split" or not split.get("invert"):
             raise ValueError("this tokenizer does not drop white space and case; its words cannot be encoded apart")
         self.pieces = regex.compile(split["pattern"]["Regex"]).findall
-        self.model = Tokenizer(self.whole.model)
-        self.model.pre_tokenizer = pre_tokenizers.CharDelimiterSplit("\n")
         self.letters = _byte_letters()
+        self.between = self.letters[ord("\n")]
+        self.model = Tokenizer(self.whole.model)
+        self.model.pre_tokenizer = pre_tokenizers.Split(self.between, "isolated")
+        self.between_id = self.model.encode(self.between).ids[0]
+        self.unusual = regex.compile("|".join(["[\u0300-\U0010FFFF]", *map(regex.escape, self.special)])).search
         self.width = (self.whole.get_vocab_size(with_added_tokens=True) - 1).bit_length()
-        self.words: dict[bytes, bytes] = {}
-        self.known: dict[str, bytes] = {}
+        self.words: dict[bytes, bytes] = {}     # ids of the words met last
+        self.older: dict[bytes, bytes] = {}     # and of those before; what is met again moves up
+        self.known: dict[str, bytes] = {}       # ids of the pieces between punctuation
 
     def split(self, text: str) -> list[bytes]:
         """Words between ASCII white space; lower-cased at once where that is safe for the whole text."""
@@ -95,30 +99,37 @@ class WordEncoder:
         return text.encode("utf-8", "replace").split()
 
     def learn(self, words: set[bytes]) -> None:
-        """Encode the words not met before."""
+        """Encode the words not met lately."""
         if len(self.words) > CACHED_WORDS:
-            self.words.clear()
+            self.words, self.older = {}, self.words
+        if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = [(w, w.decode()) for w in words if w not in self.words]
-        hard = [x for x in new if max(x[1]) >= "̀" or any(s in x[1] for s in self.special)]
-        if hard:
-            for (word, _), got in zip(hard, self.whole.encode_batch_fast([x[1] for x in hard], add_special_tokens=False)):
+        new = words - self.words.keys()
+        again = new & self.older.keys()
+        self.words.update({w: self.older[w] for w in again})
+        new = list(new - again)
+        if self.unusual(b"\n".join(new).decode()):
+            hard = [w for w in new if self.unusual(w.decode())]
+            for word, got in zip(hard, self.whole.encode_batch_fast([w.decode() for w in hard], add_special_tokens=False)):
                 self.words[word] = np.array(got.ids, "<u4").tobytes()
-        plain = [(w, self.pieces(t.lower())) for w, t in new if w not in self.words]
-        fresh = list({p for _, pieces in plain for p in pieces if p not in self.known})
-        for i in range(0, len(fresh), 1_000):
-            part = fresh[i:i + 1_000]
-            text = "\n".join(p if p.isascii() and p.isprintable() else p.encode().decode("latin-1").translate(self.letters)
-                             for p in part)
-            got = self.model.encode(text)
-            ids, ends = np.array(got.ids, "<u4"), np.cumsum(np.bincount(got.word_ids, minlength=len(part))) * 4
-            raw, start = ids.tobytes(), 0
-            for piece, end in zip(part, ends.tolist()):
-                self.known[piece] = raw[start:end]
-                start = end
+            new = [w for w in new if w not in self.words]
+        lower = b"\n".join(new).decode().lower().split("\n") if new else []
+        mixed = {w: self.pieces(w) for w in lower if not w.isalpha()}
+        self._learn_pieces({w for w in lower if w not in mixed}.union(*mixed.values()))
         known = self.known
-        for word, pieces in plain:
-            self.words[word] = known[pieces[0]] if len(pieces) == 1 else b"".join([known[p] for p in pieces])
+        self.words.update({word: b"".join([known[p] for p in mixed[w]]) if w in mixed else known[w] for word, w in zip(new, lower)})
+
+    def _learn_pieces(self, pieces: set[str]) -> None:
+        """Encode pieces many at a time, with a letter between them that none holds, so that one call does."""
+        fresh = sorted(pieces - self.known.keys(), key=str.isascii)
+        parts = [fresh[i:i + 500] for i in range(0, len(fresh), 500)]
+        texts = ["".join([p + "\n" for p in part]) for part in parts]
+        texts = [t.replace("\n", self.between) if t.isascii() and t.replace("\n", "").isprintable()
+                 else t.encode().decode("latin-1").translate(self.letters) for t in texts]
+        for part, got in zip(parts, self.model.encode_batch_fast(texts)):
+            ids = np.array(got.ids, "<u4")
+            raw, ends = ids.tobytes(), 4 * np.flatnonzero(ids == self.between_id)
+            self.known.update(zip(part, map(raw.__getitem__, map(slice, [0, *(ends + 4).tolist()], ends.tolist()))))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -160,8 +171,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
         for rows in batches:
             id_type = rows["id"].type
-            for at in range(0, len(rows), 500):
-                some = rows.slice(at, 500)
+            for at in range(0, len(rows), 1_000):
+                some = rows.slice(at, 1_000)
                 for name, ids in zip(some["id"].to_pylist(), encode.encode([t or "" for t in some["text"].to_pylist()])):
                     names.append(name)
                     held.append(ids + end)

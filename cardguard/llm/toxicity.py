@@ -104,16 +104,21 @@ def learn_lexicon(labelled: DataFrame, size: int = LEXICON_WORDS) -> dict[str, f
 
 
 class ToxicityModel:
-    """Lexicon, trees and calibration fitted on rows ``(id, text, toxic)``."""
+    """Lexicon, trees and calibration fitted on texts ``(id, text)`` and labels ``(id, toxic)``.
 
-    def __init__(self, labelled: DataFrame, fit_docs: int = FIT_DOCS, trees: int = 20, depth: int = 4, seed: int = 11):
-        labelled = labelled.where("toxic in (0, 1)")
-        counts = labelled.agg(F.count("*").alias("n"), F.sum("toxic").alias("bad")).first()
+    The sample is drawn from the labels, so texts are read once for the few chosen ids and
+    are not shuffled.
+    """
+
+    def __init__(self, docs: DataFrame, labels: DataFrame, fit_docs: int = FIT_DOCS, trees: int = 20, depth: int = 4, seed: int = 11):
+        labels = labels.where("toxic in (0, 1) and id is not null")
+        counts = labels.agg(F.count("*").alias("n"), F.sum("toxic").alias("bad")).first()
         self.rate = (counts["bad"] or 0) / max(1, counts["n"])
         self.lexicon, self.trees = {}, None
         if not 0 < self.rate < 1:
             return
-        sample = saved(class_sample(labelled, "toxic", fit_docs), "labelled")
+        chosen = class_sample(labels.select("id", "toxic"), "toxic", fit_docs, key=("id",))   # bounded by fit_docs for each class
+        sample = saved(docs.select("id", "text").join(F.broadcast(chosen), "id"), "labelled")
         calibrate = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(4)) == 0
         self.lexicon = learn_lexicon(sample.where(~calibrate))
         self.vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
@@ -150,6 +155,6 @@ def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.3
     """Toxicity score and decision of every document, learned from the ``labels`` table."""
     docs = documents(spark, data_dir).select(F.col("doc_id").alias("id"), "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select(F.col("doc_id").alias("id"), "toxic")
-    model = ToxicityModel(docs.join(labels.where(~held_out("id")), "id"))
+    model = ToxicityModel(docs, labels.where(~held_out("id")))
     return model.score(docs).select(F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "score",
                                     (F.col("score") >= threshold).cast("int").alias("predicted"))

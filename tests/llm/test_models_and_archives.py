@@ -68,6 +68,15 @@ def test_rare_classes_are_sampled_like_common_ones(spark):
     assert language_id.fit_tagger(rows, fit_docs=200, steps=1).languages == ["aa", "bb"]
 
 
+def test_a_language_of_short_texts_only_is_learned(spark):
+    rng = random.Random(6)
+    rows = [(i, invented(rng, "ab"[i % 2] * 2, 60)[:40 if i % 2 else None], "ab"[i % 2] * 2) for i in range(300)]
+    docs = spark.createDataFrame(rows, "id long, text string, lang string")
+    tagger = language_id.fit_tagger(docs.where("id < 200"), steps=120)
+    got = {r["id"]: r["lang_pred"] for r in language_id.identify(docs, tagger, id_col="id").collect()}
+    assert np.mean([got[i] == lang for i, _, lang in rows[200:]]) > 0.95
+
+
 def test_long_texts_are_read_to_the_end():
     rng = random.Random(2)
     pieces = [(invented(rng, t, 40).encode(), i) for _ in range(60) for i, t in enumerate(TONGUES)]
@@ -89,7 +98,7 @@ def test_toxic_documents_are_found(spark):
             words.insert(rng.randrange(len(words)), rng.choice(["you idiot", "zorgface", "scum", "Moron!"]))
         rows.append((i, " ".join(words), int(bad)))
     table = spark.createDataFrame([*rows, (600, None, 0), (601, "", None)], "id long, text string, toxic int")
-    model = toxicity.ToxicityModel(table.where("id < 400 or id >= 600"), trees=5)
+    model = toxicity.ToxicityModel(table, table.where("id < 400 or id >= 600").select("id", "toxic"), trees=5)
     assert "zorgface" in model.lexicon
     score = {r["id"]: r["score"] for r in model.score(table).collect()}
     assert len(score) == 602 and all(0 <= s <= 1 for s in score.values())
@@ -98,7 +107,7 @@ def test_toxic_documents_are_found(spark):
 
 def test_without_labels_every_score_is_zero(spark):
     table = spark.createDataFrame([(1, "a", None)], "id long, text string, toxic int")
-    assert [r["score"] for r in toxicity.ToxicityModel(table).score(table).collect()] == [0.0]
+    assert [r["score"] for r in toxicity.ToxicityModel(table, table).score(table).collect()] == [0.0]
 
 
 def test_disguised_insults_count():
@@ -131,6 +140,12 @@ def test_vector_links_match_brute_force(spark):
     assert embedding_dedup.link_vectors(table.limit(0)).collect() == []
 
 
+def test_vectors_of_every_length_link(spark):
+    rows = [(i, 1, [1.0 + i, 2.0, 3.0]) for i in range(0, 90, 30)] + [(100, 1, [1.0, 5.0]), (101, 1, [1.0, 5.0]), (102, 1, [7.0]), (103, 1, [8.0])]
+    got = embedding_dedup.link_vectors(spark.createDataFrame(rows, "id long, label int, vector array<double>"))
+    assert {r["id"]: r["component"] for r in got.collect() if r["n_links"]} == {30: 30, 60: 30, 100: 100, 101: 100, 102: 102, 103: 102}
+
+
 # Archives
 
 def parse_warc(record):

@@ -205,6 +205,12 @@ def test_contamination(spark, make_docs, odd_texts):
     assert sorted(r["doc_id"] for r in clean) == [i for i in range(len(texts)) if not got[i][1]]
 
 
+def test_items_without_an_id_count(spark, make_docs):
+    items = spark.createDataFrame([(None, "one two"), (None, "three four"), (5, "one two")], "item_id long, text string")
+    found = decontaminate.find_contamination(make_docs(["One two three four five"]), items).first()
+    assert (found["n_hit"], found["items"]) == (4, ["5", None])
+
+
 def test_contamination_of_empty_tables(spark, make_docs):
     docs, none = make_docs(["a b", None]), spark.createDataFrame([], "item_id long, text string")
     assert [r["n_hit"] for r in decontaminate.find_contamination(docs, none).collect()] == [0, 0]
