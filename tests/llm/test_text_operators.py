@@ -208,7 +208,7 @@ def test_contamination(spark, make_docs, odd_texts):
 def test_items_without_an_id_count(spark, make_docs):
     items = spark.createDataFrame([(None, "one two"), (None, "three four"), (5, "one two")], "item_id long, text string")
     found = decontaminate.find_contamination(make_docs(["One two three four five"]), items).first()
-    assert (found["n_hit"], found["items"]) == (4, ["5", None])
+    assert found["n_hit"] == 4 and set(found["items"]) == {"5", None}
 
 
 def test_contamination_of_empty_tables(spark, make_docs):
