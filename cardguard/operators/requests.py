@@ -39,11 +39,9 @@ class Field:
         return self.encoded_name or self.name
 
 
-def load_contract(fields: DataFrame, max_fields: int = 10_000) -> list[Field]:
-    """The contract's fields in position order (a bounded configuration table)."""
-    rows = fields.limit(max_fields + 1).collect()
-    if len(rows) > max_fields:
-        raise ValueError("the field contract is too large to hold as configuration")
+def load_contract(fields: DataFrame) -> list[Field]:
+    """The contract's fields in position order (a configuration table: one row per field)."""
+    rows = fields.collect()
     out = [Field(r["name"], int(r["position"]), r["type"], r["required"] == "true",
                  r["min_value"], r["max_value"], r["encoded_name"], r["encoded_list"], r["encoded_func"])
            for r in rows]

@@ -92,7 +92,8 @@ def time_density_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian kernel density of transaction time in days, overall and per class, on a 100-point grid.
 
     Rows are first reduced to counts per distinct (time, class); each group's
-    density at all grid points is then one aggregation of 100 sums.
+    density at all grid points is then one aggregation of 100 sums. A class without
+    transactions has its points too, without a density.
     """
     txn = transactions(spark, data_dir, [TIME, LABEL])
     counts = txn.groupBy(TIME, LABEL).agg(F.count(F.lit(1)).alias("cnt")).select(
@@ -128,9 +129,11 @@ def time_density_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.sum(F.col("cnt") * F.exp(-0.5 * ((F.lit(t) - F.col("x")) / F.col("b")) ** 2)).alias(f"k{j}")
           for j, t in enumerate(grid)])
     norm = F.col("n") * F.col("b") * F.lit(math.sqrt(2 * math.pi))
-    entries = [F.struct(F.lit(j).alias("point"), F.lit(t).alias("t"), (F.col(f"k{j}") / norm).alias("density"))
-               for j, t in enumerate(grid)]
-    return sums.select("grp", F.inline(F.array(*entries)))
+    entries = [F.struct(F.lit(j).alias("point"), (F.col(f"k{j}") / norm).alias("density")) for j in range(GRID_POINTS)]
+    found = sums.select("grp", F.inline(F.array(*entries)))
+    points = spark.createDataFrame([(g, j, t if moments else None) for g in ("all", "0", "1") for j, t in enumerate(grid)],
+                                   "grp string, point int, t double")
+    return points.join(found, ["grp", "point"], "left")
 
 
 TIME_DENSITY_BY_LABEL_SQL = f"""
@@ -142,6 +145,7 @@ r AS (SELECT min(x) AS lo, max(x) AS hi FROM x),
 p AS (SELECT CAST(j AS INTEGER) AS point, lo + j * (hi - lo) / {GRID_POINTS - 1} AS t
       FROM r, (SELECT unnest(range(0, {GRID_POINTS})) AS j)),
 b AS (SELECT grp, n, CASE WHEN n >= 2 AND s > 0 THEN s * pow(n, -1 / 5) END AS bw FROM g)
-SELECT b.grp, p.point, p.t, sum(exp(-0.5 * pow((p.t - x.x) / b.bw, 2))) / (b.n * b.bw * sqrt(2 * pi())) AS density
-FROM b JOIN x USING (grp) CROSS JOIN p GROUP BY b.grp, p.point, p.t, b.n, b.bw
+SELECT c.grp, p.point, p.t, sum(exp(-0.5 * pow((p.t - x.x) / b.bw, 2))) / (b.n * b.bw * sqrt(2 * pi())) AS density
+FROM (SELECT unnest(['all', '0', '1']) AS grp) c CROSS JOIN p LEFT JOIN b USING (grp) LEFT JOIN x USING (grp)
+GROUP BY c.grp, p.point, p.t, b.n, b.bw
 """

@@ -9,6 +9,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.csv as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -22,8 +23,8 @@ def read_zipped_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     archives, a missing one is null, others are ignored. An unquoted empty field is null,
     a quoted one is empty text. A value that does not fit its type fails the job.
 
-    An archive is unpacked by one task, block by block, so only its compressed bytes are
-    held whole (Spark's limit for them is 2 GB).
+    Each archive is unpacked by a task of its own, block by block, so only its compressed
+    bytes are held whole (Spark's limit for them is 2 GB).
     """
     fields = to_arrow_schema(schema)
     read = pc.ReadOptions(block_size=BLOCK_BYTES)
@@ -41,4 +42,8 @@ def read_zipped_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
                                 yield from pc.open_csv(text, read, parse, convert)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path)
-    return files.select("content").mapInArrow(rows, schema)
+    # A scan packs small files together, so archives are dealt out by their number before they are unpacked.
+    paths = sorted(r["path"] for r in files.select("path").collect())
+    numbers = spark.createDataFrame(list(enumerate(paths)), "task int, path string")
+    dealt = files.select("path", "content").join(numbers, "path").repartitionById(max(1, len(paths)), F.col("task"))
+    return dealt.select("content").mapInArrow(rows, schema)

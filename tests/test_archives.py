@@ -5,6 +5,7 @@ import zipfile
 import pytest
 
 from cardguard.sources.archives import read_zipped_csv
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SCHEMA = StructType().add("id", "long").add("amount", "double").add("share", "float").add("name", "string")
@@ -30,3 +31,10 @@ def test_a_value_of_another_type_fails(spark, tmp_path):
     archive(tmp_path / "a.zip", a_csv="id\n1\nseven\n")
     with pytest.raises(Exception, match="seven"):
         read_zipped_csv(spark, str(tmp_path), SCHEMA).collect()
+
+
+def test_each_archive_has_its_own_task(spark, tmp_path):
+    for i in range(6):
+        archive(tmp_path / f"{i}.zip", a_csv=f"id\n{i}\n")
+    tasks = read_zipped_csv(spark, str(tmp_path), SCHEMA).select("id", F.spark_partition_id().alias("task")).collect()
+    assert len({r["task"] for r in tasks}) == len(tasks) == 6

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cardguard.operators import encode
-from cardguard.plans import evaluation, exploration, features, monitoring, profiling, requests, selection
+from cardguard.plans import distributions, evaluation, exploration, features, monitoring, profiling, requests, selection
 from conftest import TABLES
 
 
@@ -92,3 +92,9 @@ def test_sample_keeps_every_column(spark, data001, tmp_path):
     rows = exploration.sample_transactions(spark, data001, out_path=f"{tmp_path}/sample").count()
     written = spark.read.parquet(f"{tmp_path}/sample")
     assert written.count() == rows and len(written.columns) == 394
+
+
+def test_density_of_a_class_without_rows(spark, altered):
+    path = altered(card_txn=with_column("isFraud", lambda c: pc.multiply(c, 0)))
+    rows = distributions.time_density_by_label(spark, path).collect()
+    assert len(rows) == 300 and all((r["density"] is None) == (r["grp"] == "1") for r in rows)
