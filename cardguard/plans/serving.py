@@ -6,13 +6,19 @@ both models with their feature order, the target-rate lookups, the scored
 train and test tables and CSV statistics of features and predictions. The
 scoring jobs load those artefacts (training them first when absent) so that
 transactions and requests are encoded by exactly the encoders the models were
-trained with. Requests are scored in one projection after validation; the
-decision log is append-only and never receives a request twice.
+trained with. Both models score a row in one pass over Arrow batches.
+
+The decision log is append-only, never receives a request twice and is
+partitioned by day, so a short listing of the newest decisions reads only the
+last days.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
+import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,97 +27,86 @@ from cardguard.functions.columns import col
 from cardguard.functions.time import TIME_ORIGIN
 from cardguard.operators import models as ml
 from cardguard.operators import requests as rq
+from cardguard.operators.ensembles import Trees, load_trees, score_with
 from cardguard.operators.lookup import map_column
 from cardguard.plans.evaluation import SERVED_THRESHOLD, cascade_result
 from cardguard.plans.features import fit_target_lookups
-from cardguard.plans.modeling import data_signature
+from cardguard.plans.modeling import data_signature, preset_key
 from cardguard.plans.profiling import describe_frame
 from cardguard.plans.recipe import Preparation, fit_preparation, joined_transactions
-from cardguard.session import path_exists, work_path
+from cardguard.session import path_exists, save_table, work_path
 from cardguard.sources.lookups import write_lookups
 from cardguard.sources.tables import (KEY, LABEL, TIME, email_domain_map, identity_schema, request_fields,
-                                      score_requests, transaction_schema)
+                                      score_requests, table_path, transaction_schema)
+from cardguard.streaming.requests import start_decisions
 
-MODELS = {"A": ml.PRESET_A, "B": ml.PRESET_B}
+MODELS = {"proba_a": ml.PRESET_A, "proba_b": ml.PRESET_B}
 
 
-def artefact_path(spark: SparkSession, data_dir: str) -> str:
-    return work_path(spark, f"served/{data_signature(spark, data_dir)}")
+def artefact_path(spark: SparkSession, data_dir: str, presets: Mapping[str, ml.Preset] = MODELS) -> str:
+    """Where the artefacts of these tables and presets are kept."""
+    made_of = [*(data_signature(spark, data_dir, t) for t in ("card_txn", "card_identity", "email_domain_map")),
+               *map(preset_key, presets.values())]
+    return work_path(spark, f"served/{hashlib.sha1('|'.join(made_of).encode()).hexdigest()[:16]}")
 
 
 def _ready(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_complete/_SUCCESS")
 
 
-def train_served_models(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Train models A and B on prepared train features, save all artefacts, and return scored test rows."""
-    path = out_path or artefact_path(spark, data_dir)
+def train_served_models(spark: SparkSession, data_dir: str, out_path: str | None = None,
+                        presets: Mapping[str, ml.Preset] = MODELS) -> DataFrame:
+    """Train both models on prepared train features, save all artefacts, and return scored test rows."""
+    path = out_path or artefact_path(spark, data_dir, presets)
     if not _ready(spark, path):
         joined, boundary = joined_transactions(spark, data_dir)
-        joined = joined.persist()
-        prep = fit_preparation(joined, email_domain_map(spark, data_dir), boundary.train_rows)
+        joined = save_table(joined, "joined")
+        prep = fit_preparation(joined, email_domain_map(spark, data_dir))
         prep.save(f"{path}/recipe")
-        prepared = prep.transform(joined).checkpoint(eager=True)
-        features = prep.features
-        train = ml.with_weight(prepared.filter(F.col("split") == "train"), LABEL,
-                               ml.positive_weight(prepared.filter(F.col("split") == "train"), LABEL))
-        for name, preset in MODELS.items():
-            model = ml.fit_boosted(train, features, LABEL, preset, KEY)
-            ml.save_model(model, features, f"{path}/{name}")
-        models = {n: ml.load_model(spark, f"{path}/{n}")[0] for n in MODELS}
-        scored = score_prepared(models, prepared, features, [KEY, LABEL, "split"])
-        scored.write.mode("overwrite").partitionBy("split").parquet(f"{path}/scored")
+        prepared, features = save_table(prep.transform(joined), "prepared"), prep.features
+        train = prepared.filter(F.col("split") == "train")
+        train = ml.with_weight(train, LABEL, ml.positive_weight(train, LABEL))
+        for name, preset in presets.items():
+            ml.save_model(ml.fit_boosted(train, features, LABEL, preset, KEY), features, f"{path}/{name}")
+        models = {n: load_trees(spark, f"{path}/{n}")[0] for n in presets}
+        score_prepared(models, prepared, features, [KEY, LABEL, "split"]) \
+            .write.mode("overwrite").partitionBy("split").parquet(f"{path}/scored")
         write_lookups(fit_target_lookups(joined, boundary), f"{path}/lookups")
-        stats = describe_frame(prepared.filter(F.col("split") == "test"), features)
-        stats.write.mode("overwrite").option("header", True).csv(f"{path}/stats/features")
-        out = spark.read.parquet(f"{path}/scored")
-        describe_frame(out, ["proba_a", "proba_b", "pred_a", "pred_b"]) \
+        describe_frame(prepared.filter(F.col("split") == "test"), features) \
+            .write.mode("overwrite").option("header", True).csv(f"{path}/stats/features")
+        describe_frame(spark.read.parquet(f"{path}/scored"), ["proba_a", "proba_b", "pred_a", "pred_b"]) \
             .write.mode("overwrite").option("header", True).csv(f"{path}/stats/predictions")
         spark.createDataFrame([(_dt.datetime.now(_dt.timezone.utc).isoformat(),)], "done string") \
             .coalesce(1).write.mode("overwrite").text(f"{path}/_complete")
-        joined.unpersist()
     out = spark.read.parquet(f"{path}/scored")
     return out.filter(F.col("split") == "test").select(KEY, LABEL, "proba_a", "proba_b", "pred_a", "pred_b")
 
 
-def score_prepared(models: dict, prepared: DataFrame, features: list[str], keep: list[str]) -> DataFrame:
+def score_prepared(models: Mapping[str, Trees], prepared: DataFrame, features: list[str], keep: list[str]) -> DataFrame:
     """Both models' fraud probabilities and 0/1 decisions (``> 0.5``) for prepared rows."""
-    from pyspark.ml.functions import vector_to_array
-
-    out = ml.with_features(prepared, features)
-    for name, model in models.items():
-        m = model.copy()
-        m.setFeaturesCol("features").setProbabilityCol(f"prob_{name}").setRawPredictionCol(f"raw_{name}") \
-            .setPredictionCol(f"hard_{name}")
-        out = m.transform(out)
-    cols = []
-    for name in models:
-        p = vector_to_array(f"prob_{name}")[1]
-        cols += [p.alias(f"proba_{name.lower()}"), (p > SERVED_THRESHOLD).cast("int").alias(f"pred_{name.lower()}")]
-    return out.select(*keep, *cols)
-
-
-def load_served(spark: SparkSession, data_dir: str) -> tuple[str, Preparation, dict, list[str]]:
+    scored = score_with(models, prepared, features, keep)
+    return scored.select("*", *[(F.col(f"proba_{m}") > SERVED_THRESHOLD).cast("int").alias(f"pred_{m}") for m in ("a", "b")])
+
+
+def load_served(spark: SparkSession, data_dir: str, presets: Mapping[str, ml.Preset] = MODELS
+                ) -> tuple[str, Preparation, dict[str, Trees], list[str]]:
     """The saved recipe and models (trained first when the folder is not complete)."""
-    path = artefact_path(spark, data_dir)
+    path = artefact_path(spark, data_dir, presets)
     if not _ready(spark, path):
-        train_served_models(spark, data_dir, path)
+        train_served_models(spark, data_dir, path, presets)
     prep = Preparation.load(spark, f"{path}/recipe")
-    loaded = {n: ml.load_model(spark, f"{path}/{n}") for n in MODELS}
-    features = loaded["A"][1]
-    return path, prep, {n: m for n, (m, _) in loaded.items()}, features
+    return path, prep, {n: load_trees(spark, f"{path}/{n}")[0] for n in presets}, prep.features
 
 
-def score_transactions_batch(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+def score_transactions_batch(spark: SparkSession, data_dir: str, out_path: str | None = None,
+                             presets: Mapping[str, ml.Preset] = MODELS) -> DataFrame:
     """Score the test split with the saved models and write each transaction's decision."""
-    path, prep, models, features = load_served(spark, data_dir)
+    path, prep, models, features = load_served(spark, data_dir, presets)
     joined, _ = joined_transactions(spark, data_dir)
     test = prep.transform(joined.filter(F.col("split") == "test"))
-    scored = score_prepared(models, test, features, [KEY, LABEL])
-    out = scored.select(KEY, LABEL, "proba_a", "proba_b",
-                        cascade_result(F.col("proba_a"), F.col("proba_b")).alias("result"))
+    scored = score_with(models, test, features, [KEY, LABEL])
     target = out_path or f"{path}/decisions/transactions"
-    out.write.mode("overwrite").parquet(target)
+    scored.withColumn("result", cascade_result(F.col("proba_a"), F.col("proba_b"))).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -147,20 +142,20 @@ def request_rows(reqs: DataFrame, contract: list[rq.Field], prep: Preparation) -
                        F.col("request_id").alias(KEY), *missing)
 
 
-def decide_requests(reqs: DataFrame, contract: list[rq.Field], prep: Preparation, models: dict,
+def decide_requests(reqs: DataFrame, contract: list[rq.Field], prep: Preparation, models: Mapping[str, Trees],
                     features: list[str]) -> DataFrame:
-    """One row per request: request_id, received_at, result, raw_line and the encoded record as JSON."""
-    checked = reqs.withColumn("error", rq.validation_error(contract)).withColumn("__line", rq.log_line(contract))
-    rows = request_rows(checked, contract, prep)
-    prepared = prep.transform(rows, keep=("request_id", "received_at", "error", "__line"))
-    scored = score_prepared(models, prepared, features, ["request_id", "received_at", "error", "__line",
-                                                         *[col(c).alias(c) for c in features]])
-    result = F.when(F.col("error").isNotNull(), F.concat(F.lit("ERROR: "), F.col("error"))).otherwise(
-        cascade_result(F.col("proba_a"), F.col("proba_b")))
+    """One row per request of ``(request_id, received_at, body)``: its result, raw field line and encoded record as JSON."""
+    parsed = rq.with_values(rq.parse_requests(reqs), contract)
+    checked = parsed.withColumn("error", rq.validation_error(contract)).withColumn("__line", rq.log_line(contract))
+    kept = ("request_id", "received_at", "error", "__line")
+    prepared = prep.transform(request_rows(checked, contract, prep), keep=kept)
     record = F.to_json(F.struct(*[col(c).alias(c) for c in features]))
-    return scored.select("request_id", F.col("received_at").cast("timestamp_ntz").alias("received_at"),
-                         result.alias("result"), F.col("__line").alias("raw_line"),
-                         F.when(F.col("error").isNull(), record).alias("encoded"))
+    scored = score_with(models, prepared.withColumn("__record", record), features, [*kept, "__record"])
+    failed = F.col("error").isNotNull()
+    return scored.select(
+        "request_id", F.col("received_at").cast("timestamp_ntz").alias("received_at"),
+        F.when(failed, F.concat(F.lit("ERROR: "), "error")).otherwise(cascade_result(F.col("proba_a"), F.col("proba_b"))).alias("result"),
+        F.col("__line").alias("raw_line"), F.when(~failed, F.col("__record")).alias("encoded"))
 
 
 def append_decisions(decisions: DataFrame, log_path: str) -> None:
@@ -170,55 +165,53 @@ def append_decisions(decisions: DataFrame, log_path: str) -> None:
     if path_exists(spark, log_path):
         logged = spark.read.schema(decisions.select("request_id").schema).parquet(log_path)
         fresh = decisions.join(logged, "request_id", "left_anti")
-    fresh.withColumn("scored_at", F.current_timestamp()).write.mode("append").parquet(log_path)
+    log_rows(fresh).write.mode("append").partitionBy("day").parquet(log_path)
+
+
+def log_rows(decisions: DataFrame) -> DataFrame:
+    """Decisions with the time of scoring and the day that the log is partitioned by."""
+    return decisions.withColumn("scored_at", F.current_timestamp()).withColumn("day", F.to_date("received_at"))
 
 
-def score_requests_batch(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
+def newest_decisions(spark: SparkSession, log_path: str, limit: int | None = None) -> DataFrame:
+    """The log newest first. With ``limit``, only the last days that hold as many rows are read."""
+    log = spark.read.schema("request_id long, received_at timestamp_ntz, result string, day date").parquet(log_path)
+    if limit is not None:
+        days = sorted({m[1] for f in log.inputFiles() if (m := re.search("/day=([0-9-]+)/", f))}, reverse=True)
+        found, since = 0, None
+        for since in days:
+            found += log.filter(F.col("day") == since).count()
+            if found >= limit:
+                break
+        log = log.filter(F.col("day") >= since) if found >= limit else log
+    rows = log.select("request_id", "received_at", "result").orderBy(F.desc("received_at"), F.desc("request_id"))
+    return rows if limit is None else rows.limit(limit)
+
+
+def score_requests_batch(spark: SparkSession, data_dir: str, log_path: str | None = None,
+                         presets: Mapping[str, ml.Preset] = MODELS) -> DataFrame:
     """Validate, encode and score each distinct request with both served models; log every decision."""
-    path, prep, models, features = load_served(spark, data_dir)
+    path, prep, models, features = load_served(spark, data_dir, presets)
     contract = rq.load_contract(request_fields(spark, data_dir))
-    reqs = rq.with_values(rq.parse_requests(score_requests(spark, data_dir)), contract)
-    decisions = decide_requests(reqs, contract, prep, models, features).checkpoint(eager=True)
+    decisions = save_table(decide_requests(score_requests(spark, data_dir), contract, prep, models, features), "decisions")
     append_decisions(decisions, log_path or f"{path}/decision_log")
     return decisions.select("request_id", "received_at", "result")
 
 
-def recent_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The decision log newest first: every logged request once."""
-    path = artefact_path(spark, data_dir)
-    score_requests_batch(spark, data_dir)
-    log = spark.read.parquet(f"{path}/decision_log").dropDuplicates(["request_id"])
-    return log.select("request_id", "received_at", "result").orderBy(F.desc("received_at"), F.desc("request_id"))
+def recent_decisions(spark: SparkSession, data_dir: str, limit: int | None = None,
+                     presets: Mapping[str, ml.Preset] = MODELS) -> DataFrame:
+    """Score the requests that the log lacks, then list it newest first."""
+    log_path = f"{artefact_path(spark, data_dir, presets)}/decision_log"
+    score_requests_batch(spark, data_dir, log_path, presets)
+    return newest_decisions(spark, log_path, limit)
 
 
-def score_requests_stream(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Score requests as they arrive; each micro-batch lands in the output and the log exactly once."""
-    from cardguard.sources.tables import table_path
-    from cardguard.streaming.requests import stream_folder
-
-    path, prep, models, features = load_served(spark, data_dir)
+def score_requests_stream(spark: SparkSession, data_dir: str, out_path: str | None = None,
+                          presets: Mapping[str, ml.Preset] = MODELS) -> DataFrame:
+    """Score requests as they arrive; each one lands in the output and the log exactly once."""
+    path, prep, models, features = load_served(spark, data_dir, presets)
     contract = rq.load_contract(request_fields(spark, data_dir))
     target = out_path or f"{path}/stream"
-    source = table_path(data_dir, "score_requests")
-    schema = spark.read.parquet(source).schema
-    folder, pattern = stream_folder(source)
-    reader = spark.readStream.schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    stream = reader.parquet(folder).select("request_id", "received_at", "body").dropDuplicates(["request_id"])
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        # a rerun of the same micro-batch overwrites its own folder, so nothing doubles
-        reqs = rq.with_values(rq.parse_requests(batch), contract)
-        decisions = decide_requests(reqs, contract, prep, models, features).persist()
-        decisions.select("request_id", "received_at", "result").write.mode("overwrite") \
-            .parquet(f"{target}/table/batch={batch_id}")
-        decisions.withColumn("scored_at", F.current_timestamp()).write.mode("overwrite") \
-            .parquet(f"{target}/log/batch={batch_id}")
-        decisions.unpersist()
-
-    query = (stream.writeStream.foreachBatch(land).option("checkpointLocation", f"{target}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    start_decisions(spark, table_path(data_dir, "score_requests"),
+                    lambda batch: log_rows(decide_requests(batch, contract, prep, models, features)), target).awaitTermination()
     return spark.read.parquet(f"{target}/table").select("request_id", "received_at", "result")
-

@@ -11,6 +11,7 @@ any point without losing or repeating a row.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -34,18 +35,45 @@ def validation_stream(stream: DataFrame, contract: list[rq.Field]) -> DataFrame:
     return parsed.select("request_id", rq.validation_error(contract).alias("error"))
 
 
-def start_validation(spark: SparkSession, source: str, contract: list[rq.Field], out_path: str,
-                     checkpoint: str, available_now: bool = True,
-                     max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the validation stream from a folder of request files into a Parquet table."""
-    schema = spark.read.parquet(source).schema
+def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Requests as a stream, from a folder of Parquet files that grows or from a single file."""
     folder, pattern = stream_folder(source)
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(spark.read.parquet(source).schema)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    out = validation_stream(reader.parquet(folder).select("request_id", "received_at", "body"), contract)
+    return reader.parquet(folder).select("request_id", "received_at", "body")
+
+
+def start_decisions(spark: SparkSession, source: str, decide: Callable[[DataFrame], DataFrame], target: str,
+                    max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Decide requests as they arrive, into the tables ``target/table`` and ``target/log``.
+
+    Each micro-batch has a folder of its own in both tables. If the job stops between the two
+    writes, the restarted query runs the same micro-batch again and overwrites both, so
+    nothing is lost or doubled. ``decide`` returns ``request_id``, ``received_at``,
+    ``result`` and what else the log keeps, with the ``day`` it is partitioned by.
+    """
+    requests = request_stream(spark, source, max_files_per_trigger).dropDuplicates(["request_id"])
+
+    def land(batch: DataFrame, number: int) -> None:
+        decided = decide(batch).persist()
+        try:
+            decided.select("request_id", "received_at", "result").write.mode("overwrite").parquet(f"{target}/table/batch={number}")
+            decided.write.mode("overwrite").partitionBy("day").parquet(f"{target}/log/batch={number}")
+        finally:
+            decided.unpersist()
+
+    return (requests.writeStream.foreachBatch(land).option("checkpointLocation", f"{target}/checkpoint")
+            .trigger(availableNow=True).start())
+
+
+def start_validation(spark: SparkSession, source: str, contract: list[rq.Field], out_path: str,
+                     checkpoint: str, available_now: bool = True,
+                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the validation stream from a folder of request files into a Parquet table."""
+    out = validation_stream(request_stream(spark, source, max_files_per_trigger), contract)
     writer = (out.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
     if available_now:
