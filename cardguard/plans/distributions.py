@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardguard.operators.clean import cap_column, fit_caps
+from cardguard.operators.quantiles import exact_quantiles, long_values
 from cardguard.operators.split import train_part
 from cardguard.plans.common import dedup_sql, split_sql, split_transactions
 from cardguard.sources.tables import LABEL, TIME, transactions
@@ -39,12 +40,12 @@ def freedman_diaconis(n: int, lo: float, hi: float, q25: float, q75: float) -> t
 
 def histogram_by_class(values: DataFrame, value: str, label: str) -> DataFrame:
     """Equal-width density histogram per class, with bins chosen from all values; empty bins included."""
-    stats = values.agg(F.count(value).alias("n"), F.min(value).alias("lo"), F.max(value).alias("hi"),
-                       F.percentile(value, [0.25, 0.75]).alias("q")).first()
+    stats = values.agg(F.count(value).alias("n"), F.min(value).alias("lo"), F.max(value).alias("hi")).first()
     if not stats["n"]:
         return values.sparkSession.createDataFrame([], f"{label} bigint, bin int, lower double, upper double, "
                                                        "rows bigint, density double")
-    k, w = freedman_diaconis(stats["n"], stats["lo"], stats["hi"], stats["q"][0], stats["q"][1])
+    quartiles = exact_quantiles(long_values(values, [value]), [0.25, 0.75])[value]
+    k, w = freedman_diaconis(stats["n"], stats["lo"], stats["hi"], *quartiles)
     lo = stats["lo"]
     binned = values.select(label, equal_width_bin(F.col(value), lo, w, k).alias("bin"))
     counts = binned.groupBy(label, "bin").agg(F.count(F.lit(1)).alias("rows"))

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from cardguard.functions.time import offset_to_timestamp
 from cardguard.operators.profile import null_count_sum
-from cardguard.session import work_path
+from cardguard.session import save_table, work_path
 from cardguard.sources.archives import read_zipped_csv
-from cardguard.sources.tables import (IDENTITY_COLUMNS, KEY, TIME, TXN_COLUMNS, identity, raw_transactions,
+from cardguard.sources.delimited import read_typed_csv
+from cardguard.sources.tables import (IDENTITY_COLUMNS, KEY, TIME, TXN_COLUMNS, identity, identity_schema, raw_transactions,
                                       transaction_schema, transactions)
 
 log = logging.getLogger(__name__)
@@ -63,13 +64,40 @@ def ingest_zipped_csv(spark: SparkSession, archives: str, out_path: str | None =
     return transaction_summary(land_transactions(raw, out_path or work_path(spark, "transactions", unique=True)))
 
 
+def ingest_csv(spark: SparkSession, transactions_path: str, identity_path: str, out_path: str | None = None) -> DataFrame:
+    """Land transactions and identity records delivered as CSV files as one joined table, and summarise its rows.
+
+    Copies of a transaction count once; a repeated identity key fails the job.
+    """
+    txn = read_typed_csv(spark, transactions_path, transaction_schema(), escaped_lines=True).dropDuplicates([KEY])
+    ident = save_table(read_typed_csv(spark, identity_path, identity_schema(), escaped_lines=True), "identity")
+    check_identity_key(ident)
+    target = out_path or work_path(spark, "transactions_with_identity", unique=True)
+    txn.join(ident, KEY, "left").select(*TXN_COLUMNS, *IDENTITY_COLUMNS[1:]).write.mode("overwrite").parquet(target)
+    table = spark.read.parquet(target)
+    return table.select(KEY, "isFraud", TIME, "TransactionAmt", "card2", "P_emaildomain", "id_02", "id_31", "DeviceInfo",
+                        null_count_sum(table.columns).alias("null_columns"))
+
+
+INGEST_CSV_SQL = f"""
+WITH j AS (SELECT t.*, i.* EXCLUDE (TransactionID) FROM (SELECT DISTINCT * FROM card_txn) t
+           LEFT JOIN card_identity i USING (TransactionID))
+SELECT TransactionID, isFraud, TransactionDT, TransactionAmt, card2, P_emaildomain, id_02, id_31, DeviceInfo,
+       CAST({' + '.join(f'("{c}" IS NULL)::INTEGER' for c in TXN_COLUMNS + IDENTITY_COLUMNS[1:])} AS INTEGER) AS null_columns
+FROM j
+"""
+
+
+def check_identity_key(ident: DataFrame) -> None:
+    if ident.groupBy(KEY).count().filter(F.col("count") > 1).limit(1).count():
+        raise ValueError("card_identity: TransactionID repeats")
+
+
 def ingest_identity(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Land card_identity with a key check and a flag for records with no transaction."""
     ident = identity(spark, data_dir, declared=True)
     keys = transactions(spark, data_dir, []).select(KEY, F.lit(True).alias("has_transaction"))
-    repeated = ident.groupBy(KEY).count().filter(F.col("count") > 1).limit(1).count()
-    if repeated:
-        raise ValueError("card_identity: TransactionID repeats")
+    check_identity_key(ident)
     flagged = (ident.join(keys, KEY, "left")
                .withColumn("has_transaction", F.coalesce("has_transaction", F.lit(False))))
     target = out_path or work_path(spark, "identity", unique=True)

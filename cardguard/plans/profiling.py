@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cardguard.functions.columns import col
 from cardguard.operators.profile import null_counts, round_half_away, value_summary
 from cardguard.operators.split import fit_time_split, train_part
+from cardguard.operators.quantiles import exact_quantiles, long_values
 from cardguard.plans.common import dedup_sql, split_sql
 from cardguard.sources.tables import (C_COLS, D_COLS, KEY, TXN_COLUMNS, identity,
                                       read_table, transaction_schema, transactions)
@@ -97,24 +98,15 @@ DESCRIBE_COLUMNS = ["TransactionAmt", "dist1", "dist2", *C_COLS, *D_COLS]
 
 
 def describe_frame(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Count, mean, sample std, min, linearly interpolated quartiles and max per column.
-
-    The quartiles are exact (``percentile`` keeps a value-to-count map, so its
-    memory grows with a column's distinct values, not with its rows).
-    """
-    aggs = []
-    for i, c in enumerate(cols):
-        x = col(c).cast("double")
-        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
-                 F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}")]
-    one = df.agg(*aggs)
-    entries = [F.struct(F.lit(c).alias("column"), F.col(f"n{i}").alias("count"), F.col(f"m{i}").alias("mean"),
-                        F.col(f"s{i}").alias("std"), F.col(f"lo{i}").alias("min"),
-                        F.col(f"q{i}")[0].alias("q25"), F.col(f"q{i}")[1].alias("q50"),
-                        F.col(f"q{i}")[2].alias("q75"), F.col(f"hi{i}").alias("max"))
-               for i, c in enumerate(cols)]
-    return one.select(F.inline(F.array(*entries)))
+    """Count, mean, sample std, min, linearly interpolated quartiles and max per column, all exact."""
+    values = long_values(df, cols)
+    quartiles = exact_quantiles(values, [0.25, 0.5, 0.75])
+    known = df.sparkSession.createDataFrame([(c, *quartiles.get(c, [None] * 3)) for c in cols],
+                                            "column string, q25 double, q50 double, q75 double")
+    moments = values.groupBy(F.col("name").alias("column")).agg(
+        F.count("x").alias("count"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"), F.min("x").alias("min"), F.max("x").alias("max"))
+    return known.join(moments, "column", "left").select(
+        "column", F.coalesce("count", F.lit(0)).cast("long").alias("count"), "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
