@@ -31,7 +31,8 @@ def _every_group(counts: DataFrame, splits: list[str] | None = None) -> DataFram
     rows = [(m, s) for m in OFFLINE_THRESHOLDS for s in splits or [""]]
     grid = counts.sparkSession.createDataFrame(rows, "model string, split string")
     keys = ["model", "split"] if splits else ["model"]
-    return grid.select(*keys).join(counts, keys, "left").na.fill(0, [c for c in ("tp", "fp", "tn", "fn") if c in counts.columns])
+    whole = [c for c in ("tp", "fp", "tn", "fn", "rows", "positives") if c in counts.columns]
+    return grid.select(*keys).join(counts, keys, "left").na.fill(0, whole)
 
 
 def scored_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +170,8 @@ UNION ALL SELECT model, split, 'weighted avg',
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC AUC of each model's logged scores, train and test side by side."""
-    return ev.roc_auc(scored_transactions(spark, data_dir), ["model", "split"], LABEL, "proba")
+    found = ev.roc_auc(scored_transactions(spark, data_dir), ["model", "split"], LABEL, "proba")
+    return _every_group(found, ["train", "test"])
 
 
 def _auc_sql(src: str, group: str) -> str:
@@ -216,6 +218,9 @@ UNION ALL SELECT DISTINCT model, 0, NULL, 0.0, 0.0 FROM s
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """TPR and FPR of each model and split at the fixed thresholds 0, 0.1, ..., 0.9."""
     counts = ev.sweep_counts(scored_transactions(spark, data_dir), ["model", "split"], LABEL, "proba", GRID)
+    grid = spark.createDataFrame([(m, s, t) for m in OFFLINE_THRESHOLDS for s in ("train", "test") for t in GRID],
+                                 "model string, split string, threshold double")
+    counts = grid.join(counts, ["model", "split", "threshold"], "left")
     return counts.select("model", "split", "threshold",
                          F.when(F.col("P") > 0, F.col("tp") / F.col("P")).alias("tpr"),
                          F.when(F.col("N") > 0, F.col("fp") / F.col("N")).alias("fpr"))

@@ -52,6 +52,10 @@ def test_models_without_scores_have_rows(spark, altered):
     assert {(r["model"], r["split"]) for r in rows} == {(m, s) for m in "AB" for s in ("train", "test")}
     assert all(r["tp"] + r["fp"] + r["tn"] + r["fn"] == 0 for r in rows if r["model"] == "B")
     assert {r["model"] for r in evaluation.threshold_analysis(spark, path).collect()} == {"A", "B"}
+    auc = {(r["model"], r["split"]): (r["rows"], r["positives"], r["auc"]) for r in evaluation.roc_auc(spark, path).collect()}
+    assert len(auc) == 4 and auc["B", "train"] == auc["B", "test"] == (0, 0, None)
+    sweep = [r for r in evaluation.threshold_sweep(spark, path).collect() if r["model"] == "B"]
+    assert len(sweep) == 20 and all(r["tpr"] is None and r["fpr"] is None for r in sweep)
     cascade = evaluation.cascade_analysis(spark, path).collect()
     assert [(r["rows"], r["flagged_b"], r["auc_b"]) for r in cascade] == [(0, 0, None)]
 
