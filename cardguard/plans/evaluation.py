@@ -91,13 +91,17 @@ SELECT TransactionID, model, threshold, CAST(proba >= threshold AS INTEGER) AS f
 """
 
 
+def both_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions scored by both models: TransactionID and the probabilities ``a`` and ``b``."""
+    wide = model_scores(spark, data_dir).groupBy(KEY).agg(
+        F.max(F.when(F.col("model") == "A", F.col("proba"))).alias("a"),
+        F.max(F.when(F.col("model") == "B", F.col("proba"))).alias("b"))
+    return wide.filter(F.col("a").isNotNull() & F.col("b").isNotNull())
+
+
 def cascade_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     """FRAUD when either model's logged probability is above 0.5, else NOT-FRAUD, for transactions with both."""
-    scores = model_scores(spark, data_dir)
-    wide = scores.groupBy(KEY).agg(F.max(F.when(F.col("model") == "A", F.col("proba"))).alias("a"),
-                                   F.max(F.when(F.col("model") == "B", F.col("proba"))).alias("b"))
-    both = wide.filter(F.col("a").isNotNull() & F.col("b").isNotNull())
-    return both.select(KEY, cascade_result(F.col("a"), F.col("b")).alias("result"))
+    return both_scores(spark, data_dir).select(KEY, cascade_result(F.col("a"), F.col("b")).alias("result"))
 
 
 def cascade_result(a: F.Column, b: F.Column, ta: float = SERVED_THRESHOLD, tb: float = SERVED_THRESHOLD) -> F.Column:

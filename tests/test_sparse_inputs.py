@@ -6,9 +6,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.regression import IsotonicRegressionModel
 
 from cardguard.operators import encode
-from cardguard.plans import distributions, evaluation, exploration, features, monitoring, profiling, requests, selection
+from cardguard.operators.history import past_totals
+from cardguard.plans import distributions, evaluation, exploration, features, monitoring, profiling, quality, requests, selection
 from conftest import TABLES
 
 
@@ -102,3 +104,31 @@ def test_density_of_a_class_without_rows(spark, altered):
     path = altered(card_txn=with_column("isFraud", lambda c: pc.multiply(c, 0)))
     rows = distributions.time_density_by_label(spark, path).collect()
     assert len(rows) == 300 and all((r["density"] is None) == (r["grp"] == "1") for r in rows)
+
+
+def test_calibration_and_comparison_without_scores_or_frauds(spark, altered, tmp_path):
+    test_only = {r[0] for r in exploration.time_split(spark, altered()).filter("split = 'test'").select("TransactionID").collect()}
+    late = lambda t: t.filter(pc.or_(pc.equal(t["model"], "A"), pc.is_in(t["TransactionID"], pa.array(test_only))))
+    path = altered(model_scores=late, card_txn=with_column("isFraud", lambda c: pc.multiply(c, 0)))
+    rows = quality.calibrate_scores(spark, path, f"{tmp_path}/calibration").collect()
+    assert {r["calibrated"] for r in rows if r["model"] == "A"} == {0.0}
+    assert {r["calibrated"] for r in rows if r["model"] == "B"} == {None}
+    got = quality.compare_models(spark, path).first()
+    assert (got["frauds"], got["auc_a"], got["std_error"]) == (0, None, None) and got["others"] > 0
+    assert quality.missed_fraud_segments(spark, path).count() == 0
+
+
+def test_saved_calibration_is_a_rising_function_with_the_fraud_share_as_mean(spark, data001, tmp_path):
+    quality.calibrate_scores(spark, data001, str(tmp_path))
+    train = evaluation.scored_transactions(spark, data001).filter("split = 'train' and model = 'B'")
+    rows = IsotonicRegressionModel.load(f"{tmp_path}/B").transform(train).orderBy("proba").collect()
+    values = [r["calibrated"] for r in rows]
+    assert values == sorted(values) and 0 <= values[0] <= values[-1] <= 1
+    assert sum(values) == pytest.approx(sum(r["isFraud"] for r in rows))
+
+
+def test_the_past_ends_before_the_same_second(spark):
+    rows = [("a", 10, 1), ("a", 10, 2), ("a", 3_599, 4), ("a", 3_600, 8), ("a", 90_000, 16), ("b", 50, 32)]
+    past = past_totals(spark.createDataFrame(rows, "key string, at long, x long"), ["key"], "at", ["x"])
+    assert {(r["at"], r["x"]): r["past_x"] for r in past.collect()} == {
+        (10, 1): 0, (10, 2): 0, (3_599, 4): 3, (3_600, 8): 7, (90_000, 16): 15, (50, 32): 0}
