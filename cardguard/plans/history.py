@@ -56,14 +56,14 @@ def device_sharing(spark: SparkSession, data_dir: str) -> DataFrame:
     seen = identity(spark, data_dir).select(KEY, device).dropDuplicates([KEY])
     txn = transactions(spark, data_dir, [TIME, "card1"]).join(seen, KEY)
     used = txn.filter(F.col("device").isNotNull()).select(KEY, TIME, "card1", "device")
-    first = used.groupBy("device", "card1").agg(F.min(TIME).alias("first"))
+    first = used.filter(F.col("card1").isNotNull()).groupBy("device", "card1").agg(F.min(TIME).alias("first"))
     none = F.lit(None)
     events = used.select("*", F.lit(1).alias("uses"), F.lit(0).alias("cards")).unionByName(first.select(
         none.cast("long").alias(KEY), F.col("first").alias(TIME), none.cast("string").alias("card1"), "device",
         F.lit(0).alias("uses"), F.lit(1).alias("cards")))
     past = past_totals(events, ["device"], TIME, ["uses", "cards"]).filter("uses = 1")
-    own = (F.col("first") < F.col(TIME)).cast("long")
-    shared = past.join(first, ["device", "card1"]).select(
+    own = F.coalesce((F.col("first") < F.col(TIME)).cast("long"), F.lit(0))
+    shared = past.join(first, ["device", "card1"], "left").select(
         KEY, F.col("past_uses").alias("earlier_transactions"), (F.col("past_cards") - own).alias("other_cards"))
     unknown = txn.filter(F.col("device").isNull()).select(
         KEY, none.cast("long").alias("earlier_transactions"), none.cast("long").alias("other_cards"))
@@ -75,7 +75,7 @@ WITH t AS (SELECT * FROM ({dedup_sql(['TransactionDT', 'card1'])})
            JOIN (SELECT TransactionID, {', '.join(DEVICE)} FROM card_identity) USING (TransactionID)),
 known AS (SELECT * FROM t WHERE coalesce({', '.join(DEVICE)}) IS NOT NULL)
 SELECT a.TransactionID, count(b.TransactionID) AS earlier_transactions,
-       count(DISTINCT b.card1) FILTER (WHERE b.card1 <> a.card1) AS other_cards
+       count(DISTINCT b.card1) FILTER (WHERE b.card1 IS DISTINCT FROM a.card1) AS other_cards
 FROM known a LEFT JOIN known b ON b.TransactionDT < a.TransactionDT
   AND {' AND '.join(f'a.{c} IS NOT DISTINCT FROM b.{c}' for c in DEVICE)}
 GROUP BY a.TransactionID

@@ -10,8 +10,9 @@ from pyspark.ml.regression import IsotonicRegressionModel
 
 from cardguard.operators import encode
 from cardguard.operators.history import past_totals
-from cardguard.plans import distributions, evaluation, exploration, features, monitoring, profiling, quality, requests, selection
-from conftest import TABLES
+from cardguard.plans import (distributions, evaluation, exploration, features, history, monitoring, profiling, quality, requests,
+                             selection)
+from conftest import TABLES, assert_matches_sql, duck
 
 
 @pytest.fixture
@@ -132,3 +133,15 @@ def test_the_past_ends_before_the_same_second(spark):
     past = past_totals(spark.createDataFrame(rows, "key string, at long, x long"), ["key"], "at", ["x"])
     assert {(r["at"], r["x"]): r["past_x"] for r in past.collect()} == {
         (10, 1): 0, (10, 2): 0, (3_599, 4): 3, (3_600, 8): 7, (90_000, 16): 15, (50, 32): 0}
+
+
+def test_one_shared_device_and_missing_cards(spark, altered):
+    fixed = lambda name: lambda t: with_column(name, lambda c: pa.array(["same"] * len(c)))(t)
+    def one_device(table):
+        for name in ("DeviceType", "DeviceInfo", "id_30", "id_33"):
+            table = fixed(name)(table)
+        return with_column("id_31", lambda c: pa.nulls(len(c), c.type))(table)
+    some_cards = lambda c: pa.array([v if v and int(v) % 3 else None for v in c.to_pylist()])
+    path = altered(card_identity=one_device, card_txn=with_column("card1", some_cards))
+    assert_matches_sql(history.device_sharing(spark, path), duck(path), history.DEVICE_SHARING_SQL)
+    assert history.device_sharing(spark, path).agg({"other_cards": "max"}).first()[0] > 5
