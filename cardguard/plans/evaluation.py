@@ -36,9 +36,13 @@ def _every_group(counts: DataFrame, splits: list[str] | None = None) -> DataFram
 
 
 def scored_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logged scores joined to their transaction's label and split: TransactionID, model, proba, isFraud, split."""
+    """Logged scores joined to their transaction: TransactionID, model, proba, TransactionDT, isFraud, split.
+
+    A few columns of a wide table look small to Spark, which would then gather all transactions
+    in the driver to broadcast them; the merge hint keeps both sides distributed.
+    """
     txn, _ = split_transactions(spark, data_dir, [LABEL])
-    return model_scores(spark, data_dir).join(txn, KEY, "inner")
+    return model_scores(spark, data_dir).join(txn.hint("merge"), KEY, "inner")
 
 
 SCORED_SQL = (f"SELECT s.TransactionID, s.model, s.proba, t.isFraud, t.split FROM "
@@ -53,7 +57,7 @@ def attach_scores(spark: SparkSession, data_dir: str) -> DataFrame:
                                    F.max(F.when(F.col("model") == "B", F.col("proba"))).alias("proba_b"))
     wide = wide.filter(F.col("proba_a").isNotNull() | F.col("proba_b").isNotNull())
     txn = transactions(spark, data_dir, [LABEL, "TransactionAmt", "ProductCD"])
-    joined = txn.join(wide, KEY, "inner")
+    joined = txn.hint("merge").join(wide, KEY, "inner")
 
     def pred(c):
         return F.when(F.col(c).isNotNull(), (F.col(c) > SERVED_THRESHOLD).cast("int"))
