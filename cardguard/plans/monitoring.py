@@ -30,10 +30,9 @@ def request_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model and week of the transaction: scores, mean probability and share flagged offline."""
-    txn = transactions(spark, data_dir, [TIME]).withColumnRenamed(TIME, "at")
-    scored = scored_transactions(spark, data_dir).join(txn, KEY).filter(F.col("model").isin("A", "B"))
+    scored = scored_transactions(spark, data_dir).filter(F.col("model").isin("A", "B"))
     # Offset 0 is a Thursday, three days into its week.
-    week = F.date_add(F.lit("2017-11-27").cast("date"), (7 * F.floor((F.col("at") + 3 * DAY) / (7 * DAY))).cast("int"))
+    week = F.date_add(F.lit("2017-11-27").cast("date"), (7 * F.floor((F.col(TIME) + 3 * DAY) / (7 * DAY))).cast("int"))
     flagged = (F.col("proba") >= _threshold_of(F.col("model"))).cast("double")
     return scored.groupBy("model", week.alias("week_start")).agg(
         F.count("*").alias("scores"), F.avg("proba").alias("mean_proba"), F.avg(flagged).alias("flag_rate"))

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from cardguard.plans import evaluation
+from cardguard.plans import evaluation, monitoring
 
 
 def plan_of(df):
@@ -22,7 +22,8 @@ def scored(tmp_path):
     return str(tmp_path)
 
 
-def test_transactions_are_never_gathered_to_join_their_scores(spark, scored):
-    df = evaluation.scored_transactions(spark, scored)
+@pytest.mark.parametrize("job", [evaluation.scored_transactions, monitoring.weekly_score_drift])
+def test_transactions_are_never_gathered_to_join_their_scores(spark, scored, job):
+    df = job(spark, scored)
     assert "Broadcast" not in plan_of(df)
-    assert df.count() == 16
+    assert df.count() == (16 if job is evaluation.scored_transactions else 4)
