@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cardguard.plans import evaluation, monitoring
+from cardguard.sources import tables
 
 
 def plan_of(df):
@@ -27,3 +28,16 @@ def test_transactions_are_never_gathered_to_join_their_scores(spark, scored, job
     df = job(spark, scored)
     assert "Broadcast" not in plan_of(df)
     assert df.count() == (16 if job is evaluation.scored_transactions else 4)
+
+
+def test_copies_leave_a_wide_table_without_shuffling_its_rows(spark, tmp_path):
+    """Keys 1 to 3 with copies of 1 and 3 in another file; a key may be missing."""
+    def write(name, keys):
+        pq.write_table(pa.table({"TransactionID": pa.array(keys, pa.int64()),
+                                 **{f"c{i}": [f"{k} {i}" for k in keys] for i in range(tables.WIDE)}}), f"{tmp_path}/{name}.parquet")
+
+    write("a", [1, 2, 3, 3, None])
+    write("b", [1, 4, None])
+    kept = tables.drop_copies(spark.read.parquet(str(tmp_path)))
+    assert "Exchange hashpartitioning" not in plan_of(kept)
+    assert sorted((r[0] or 0, r["c5"]) for r in kept.collect()) == [(0, "None 5"), *((k, f"{k} 5") for k in (1, 2, 3, 4))]
