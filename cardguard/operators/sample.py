@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardguard.sources.tables import drop_copies
+
 
 def sample_by_key(df: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:
     """Keep each key independently with probability ``fraction``, decided by a seeded hash of the key.
@@ -15,4 +17,4 @@ def sample_by_key(df: DataFrame, key: str, fraction: float, seed: int) -> DataFr
     """
     scale = 1 << 30
     bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(scale))
-    return df.filter(bucket < F.lit(int(round(fraction * scale)))).dropDuplicates([key])
+    return drop_copies(df.filter(bucket < F.lit(int(round(fraction * scale)))), key)
