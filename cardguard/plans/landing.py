@@ -18,8 +18,8 @@ from cardguard.operators.profile import null_count_sum
 from cardguard.session import save_table, work_path
 from cardguard.sources.archives import read_zipped_csv
 from cardguard.sources.delimited import read_typed_csv
-from cardguard.sources.tables import (IDENTITY_COLUMNS, KEY, TIME, TXN_COLUMNS, identity, identity_schema, raw_transactions,
-                                      transaction_schema, transactions)
+from cardguard.sources.tables import (IDENTITY_COLUMNS, KEY, TIME, TXN_COLUMNS, drop_copies, identity, identity_schema,
+                                      raw_transactions, transaction_schema, transactions)
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +29,7 @@ def land_transactions(raw: DataFrame, out_path: str) -> DataFrame:
 
     Re-delivered copies are equal in every column, so keeping any one is exact.
     """
-    table = raw.dropDuplicates([KEY]).select(*TXN_COLUMNS, offset_to_timestamp(TIME).alias("DT"))
+    table = drop_copies(raw).select(*TXN_COLUMNS, offset_to_timestamp(TIME).alias("DT"))
     table.write.mode("overwrite").parquet(out_path)
     return raw.sparkSession.read.parquet(out_path)
 
