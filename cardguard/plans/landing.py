@@ -60,7 +60,7 @@ FROM (SELECT DISTINCT * FROM card_txn)
 
 def ingest_zipped_csv(spark: SparkSession, archives: str, out_path: str | None = None) -> DataFrame:
     """Land transactions delivered as CSV files in the zip archives of a folder, like ``ingest_transactions``."""
-    raw = read_zipped_csv(spark, archives, transaction_schema())
+    raw = save_table(read_zipped_csv(spark, archives, transaction_schema()), "unpacked")
     return transaction_summary(land_transactions(raw, out_path or work_path(spark, "transactions", unique=True)))
 
 
