@@ -69,7 +69,7 @@ def ingest_csv(spark: SparkSession, transactions_path: str, identity_path: str,
 
     Copies of a transaction count once; a repeated identity key fails the job.
     """
-    txn = read_typed_csv(spark, transactions_path, transaction_schema(), escaped_lines=True).dropDuplicates([KEY])
+    txn = drop_copies(save_table(read_typed_csv(spark, transactions_path, transaction_schema(), escaped_lines=True), "delivered"))
     ident = save_table(read_typed_csv(spark, identity_path, identity_schema(), escaped_lines=True), "identity")
     check_identity_key(ident)
     target = out_path or work_path(spark, "transactions_with_identity", unique=True)
