@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from cardguard.functions.columns import col
 from cardguard.operators.evaluate import running_totals
+from cardguard.operators.profile import value_tallies
 from cardguard.plans.common import split_sql, split_transactions
 from cardguard.session import save_table
 from cardguard.sources.tables import (IDENTITY_COLUMNS, KEY, LABEL, TIME, TXN_COLUMNS, identity, identity_schema,
@@ -22,22 +23,16 @@ LARGEST = 8e307
 def value_counts_by_split(df: DataFrame, columns: list[str]) -> DataFrame:
     """``(column, s, d, train, test)``: how often each non-null value of each column occurs in either split.
 
-    Numbers are in ``d``, all else as text in ``s``. Copies of a value are counted within
-    each task first, so a value that a third of all rows hold is one row per task.
+    Numbers are in ``d``, all else as text in ``s``; NaN counts as null.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
-    entries = []
-    for name in columns:
-        number = isinstance(types[name], T.NumericType)
-        d = F.nanvl(col(name).cast("double"), F.lit(None).cast("double")) if number else F.lit(None).cast("double")
-        s = F.lit(None).cast("string") if number else col(name).cast("string")
-        entries.append(F.struct(F.lit(name).alias("column"), s.alias("s"), d.alias("d")))
-    pairs = df.select("split", F.inline(F.array(*entries))).filter("s is not null or d is not null")
-    pairs = pairs.withColumn("d", F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), "d")))
-    # greatest and least skip nulls, so text columns are set back.
-    pairs = pairs.withColumn("d", F.when(F.col("s").isNull(), F.col("d")))
-    return pairs.groupBy("column", "s", "d").agg(
-        F.count_if(F.col("split") == "train").alias("train"), F.count_if(F.col("split") != "train").alias("test"))
+    typed = df.select("split", *[col(c).cast("double").alias(c) if isinstance(types[c], T.NumericType) else col(c) for c in columns])
+    tallies = value_tallies(typed, columns, "split").filter("s is not null or (d is not null and not isnan(d))")
+    # greatest and least skip nulls, so text keeps no number.
+    bounded = F.when(F.col("d").isNotNull(), F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), "d")))
+    train = F.col("split") == "train"
+    return tallies.withColumn("d", bounded).groupBy("column", "s", "d").agg(
+        F.sum(F.when(train, F.col("n")).otherwise(0)).alias("train"), F.sum(F.when(train, 0).otherwise(F.col("n"))).alias("test"))
 
 
 def distribution_shift(counts: DataFrame) -> DataFrame:

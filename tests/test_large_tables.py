@@ -3,8 +3,9 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from cardguard.plans import evaluation, monitoring
+from cardguard.plans import drift, evaluation, monitoring
 from cardguard.sources import tables
 
 
@@ -41,3 +42,12 @@ def test_copies_leave_a_wide_table_without_shuffling_its_rows(spark, tmp_path):
     kept = tables.drop_copies(spark.read.parquet(str(tmp_path)))
     assert "Exchange hashpartitioning" not in plan_of(kept)
     assert sorted((r[0] or 0, r["c5"]) for r in kept.collect()) == [(0, "None 5"), *((k, f"{k} 5") for k in (1, 2, 3, 4))]
+
+
+def test_drift_counts_each_value_by_period(spark):
+    rows = [("train", 1, 2.0, "a"), ("test", 1, float("inf"), "a"), ("test", 2, float("nan"), None), ("train", 1, -0.0, "b")]
+    counts = drift.value_counts_by_split(spark.createDataFrame(rows, "split string, k int, x double, t string"), ["k", "x", "t"])
+    assert "Generate" not in plan_of(counts)
+    assert sorted(tuple(r) for r in counts.select("column", F.coalesce("s", F.col("d").cast("string")), "train", "test").collect()) == [
+        ("k", "1.0", 2, 1), ("k", "2.0", 0, 1), ("t", "a", 1, 1), ("t", "b", 1, 0),
+        ("x", "0.0", 1, 0), ("x", "2.0", 1, 0), ("x", "8.0E307", 0, 1)]
