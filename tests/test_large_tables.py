@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cardguard.operators import profile
 from cardguard.plans import drift, evaluation, monitoring
 from cardguard.sources import tables
 
@@ -44,6 +45,18 @@ def test_copies_leave_a_wide_table_without_shuffling_its_rows(spark, tmp_path):
     assert sorted((r[0] or 0, r["c5"]) for r in kept.collect()) == [(0, "None 5"), *((k, f"{k} 5") for k in (1, 2, 3, 4))]
 
 
+def test_columns_are_counted_without_a_row_per_value(spark):
+    """Whole numbers beyond a double's digits stay apart; a missing number, NaN and an empty text are three things."""
+    rows = [(2**60, 0.5, "a"), (2**60 + 1, None, "a"), (None, float("nan"), None), (2**60, 0.5, "")]
+    df = spark.createDataFrame(rows, "k long, x double, t string").repartition(3)
+    summary, nulls = profile.value_summary(df, df.columns), profile.null_counts(df)
+    assert "Generate" not in plan_of(summary)
+    assert sorted((r["column"], r["rows"], r["nulls"], r["distinct"], r["top_count"]) for r in summary.collect()) == [
+        ("k", 4, 1, 2, 2), ("t", 4, 1, 2, 2), ("x", 4, 1, 2, 2)]
+    assert sorted(tuple(r) for r in nulls.collect()) == [(1, "k", "bigint", 4, 1), (2, "x", "double", 4, 1), (3, "t", "string", 4, 1)]
+    assert [tuple(r)[3:] for r in profile.null_counts(df.filter("k = 0")).collect()] == [(0, 0)] * 3
+
+
 def test_drift_counts_each_value_by_period(spark):
     rows = [("train", 1, 2.0, "a"), ("test", 1, float("inf"), "a"), ("test", 2, float("nan"), None), ("train", 1, -0.0, "b")]
     counts = drift.value_counts_by_split(spark.createDataFrame(rows, "split string, k int, x double, t string"), ["k", "x", "t"])
