@@ -10,6 +10,7 @@ stream alike.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 from cardguard.functions.text import is_empty_value, parse_decimal
 
 NUMERIC_TYPES = ("number", "decimal")
+PARSED_AT_ONCE = 500    # parsed bodies that a worker holds
 
 
 @dataclass(frozen=True)
@@ -112,9 +114,14 @@ def parse_object(body: str | None) -> dict[str, str | None] | None:
 
 
 @F.pandas_udf(T.MapType(T.StringType(), T.StringType()))
-def parse_body(bodies: pd.Series) -> pd.Series:
-    """Arrow-batched JSON object parsing into a map of field name to value text."""
-    return bodies.map(parse_object)
+def parse_body(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Arrow-batched JSON object parsing into a map of field name to value text.
+
+    Hundreds of fields make a parsed body many times its text, so a worker holds few of them at once.
+    """
+    for bodies in batches:
+        for start in range(0, len(bodies), PARSED_AT_ONCE):
+            yield bodies.iloc[start:start + PARSED_AT_ONCE].map(parse_object)
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:

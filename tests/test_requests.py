@@ -2,6 +2,7 @@ import json
 import math
 import re
 
+import pandas as pd
 import pytest
 
 from cardguard.operators import requests as rq
@@ -130,3 +131,10 @@ def test_stream_survives_restart(spark, data01, tmp_path):
     assert final.count() == final.select("request_id").distinct().count() == len(ids)
     batch = {r.request_id: r.error for r in rp.validate_requests(spark, data01).collect()}
     assert {r.request_id: r.error for r in final.collect()} == batch
+
+
+def test_few_parsed_bodies_are_held_at_once():
+    bodies = pd.Series(['{"a": 1}'] * (2 * rq.PARSED_AT_ONCE + 1))
+    parts = list(rq.parse_body.func(iter([bodies])))
+    assert [len(p) for p in parts] == [rq.PARSED_AT_ONCE, rq.PARSED_AT_ONCE, 1]
+    assert all(fields == {"a": "1"} for p in parts for fields in p)
