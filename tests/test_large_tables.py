@@ -1,11 +1,12 @@
 """Plans that stay distributed and rows that stay whole, however large or wide the tables are."""
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cardguard.operators import profile
+from cardguard.operators import profile, stats
 from cardguard.plans import drift, evaluation, monitoring
 from cardguard.sources import tables
 
@@ -64,3 +65,14 @@ def test_drift_counts_each_value_by_period(spark):
     assert sorted(tuple(r) for r in counts.select("column", F.coalesce("s", F.col("d").cast("string")), "train", "test").collect()) == [
         ("k", "1.0", 2, 1), ("k", "2.0", 0, 1), ("t", "a", 1, 1), ("t", "b", 1, 0),
         ("x", "0.0", 1, 0), ("x", "2.0", 1, 0), ("x", "8.0E307", 0, 1)]
+
+
+def test_correlations_need_no_row_per_pair(spark):
+    """``c`` is constant wherever ``a`` is known, but not elsewhere; ``d`` is only known without ``a``."""
+    rows = [(0.1 * i if i % 3 else None, float(i * i), 0.1 if i % 3 else float(i), None if i % 3 else 1.0 * i) for i in range(60)]
+    found = stats.pearson_pairs(spark.createDataFrame(rows, "a double, b double, c double, d double").repartition(5), ["a", "b", "c", "d"])
+    assert "Generate" not in plan_of(found)
+    got = {(r["col_a"], r["col_b"]): (r["n"], r["r"]) for r in found.collect()}
+    known = [(a, b) for a, b, _, _ in rows if a is not None]
+    assert got["a", "b"] == (40, pytest.approx(np.corrcoef(*zip(*known))[0, 1]))
+    assert got["a", "c"] == (40, None) and got["a", "d"] == (0, None) and got["c", "d"] == (20, pytest.approx(1))
